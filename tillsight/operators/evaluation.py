@@ -156,10 +156,16 @@ def silhouette_terms(labelled: DataFrame, features: Sequence[str] = FEATURES,
     left = (scored.select(*cols)
             .withColumn("bi", F.pmod(F.xxhash64("_pid"), F.lit(left_tiles)))
             .withColumn("bj", F.explode(F.sequence(F.lit(0), F.lit(right_tiles - 1)))))
-    right = (labelled.select(*cols)
-             .withColumn("bj", F.pmod(F.xxhash64("_pid", F.lit(1)), F.lit(right_tiles)))
+    # The right side gets its own column names: both sides come from one
+    # plan, and shared attributes would let the optimizer prune one side.
+    right_features = [f"_r{j}" for j in range(len(features))]
+    right = (labelled.select(F.col("_pid").alias("_rpid"),
+                             F.col(cluster_col).cast("int").alias("_rcluster"),
+                             *[F.col(c).alias(r) for c, r in zip(features, right_features)])
+             .withColumn("bj", F.pmod(F.xxhash64("_rpid", F.lit(1)), F.lit(right_tiles)))
              .withColumn("bi", F.explode(F.sequence(F.lit(0), F.lit(left_tiles - 1)))))
     kernel = functools.partial(kernels.distance_sums, features=list(features),
+                               right_features=right_features, right_cluster="_rcluster",
                                slice_rows=_KERNEL_ROWS)
     sums = (left.groupBy("bi", "bj").cogroup(right.groupBy("bi", "bj"))
             .applyInPandas(kernel, "_pid long, other int, total double")

@@ -144,6 +144,7 @@ def seeding_candidates(batches: Iterator[pd.DataFrame], features: Sequence[str],
 
 
 def distance_sums(left: pd.DataFrame, right: pd.DataFrame, features: Sequence[str],
+                  right_features: Sequence[str], right_cluster: str,
                   slice_rows: int = 256) -> pd.DataFrame:
     """Sum of Euclidean distances from each left point to the right points of
     each cluster, computed slice by slice with exact differences."""
@@ -152,8 +153,8 @@ def distance_sums(left: pd.DataFrame, right: pd.DataFrame, features: Sequence[st
                              "other": pd.Series(dtype="int32"),
                              "total": pd.Series(dtype="float64")})
     lx = left[list(features)].to_numpy(dtype=np.float64)
-    rx = right[list(features)].to_numpy(dtype=np.float64)
-    labels, inverse = np.unique(right["cluster"].to_numpy(), return_inverse=True)
+    rx = right[list(right_features)].to_numpy(dtype=np.float64)
+    labels, inverse = np.unique(right[right_cluster].to_numpy(), return_inverse=True)
     totals = np.empty((len(lx), len(labels)))
     for start in range(0, len(lx), slice_rows):
         dist = np.sqrt(squared_distances(lx[start:start + slice_rows], rx))

@@ -49,7 +49,7 @@ RFM_FEATURE_REJECTS_SQL = (
     "SELECT customer_id, recency_days, frequency, monetary_value, "
     "list_filter([CASE WHEN r IS NULL THEN 'recency_days' END, "
     "CASE WHEN f IS NULL THEN 'frequency' END, "
-    "CASE WHEN m IS NULL THEN 'monetary_value' END], x -> x IS NOT NULL) AS rejected_features "
+    "CASE WHEN m IS NULL THEN 'monetary_value' END], lambda x: x IS NOT NULL) AS rejected_features "
     "FROM (SELECT *, " + _NUMBER_SQL.format(c="recency_days") + " AS r, "
     + _NUMBER_SQL.format(c="frequency") + " AS f, "
     + _NUMBER_SQL.format(c="monetary_value") + " AS m FROM rfm_feed) parsed "

@@ -26,8 +26,14 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
+# Marker for the reader's NULL: an unquoted empty field reads as NULL while
+# the quoted empty field ``""`` stays an empty string.
+_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder written by ``export_csv`` with a declared schema; empty
     fields read as NULL and ``""`` as an empty string."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option(
-        "enforceSchema", "false").csv(path)
+    return (spark.read.schema(schema).options(**_CSV_OPTIONS)
+            .option("enforceSchema", "false").option("nullValue", _NULL_MARKER)
+            .option("emptyValue", "").csv(path))
