@@ -116,3 +116,15 @@ def test_seeded_elbow_is_bounded_by_single_cluster(spark, small):
     points = seg.clean_points(spark, small)
     elbow = {r.k: r.inertia for r in seg.seeded_elbow(points, ks=(1, 2, 3)).collect()}
     assert 0 <= elbow[3] <= elbow[1] and elbow[2] <= elbow[1]
+
+
+def test_shuffled_and_direct_partials_agree(spark, small, monkeypatch):
+    points = seg.clean_points(spark, small).repartition(4)
+    direct = kmeans.fixed_start_kmeans(points, [3])[3]
+    seeded_direct = kmeans.seeded_kmeans(points, [3], restarts=2)[3]
+    monkeypatch.setattr(kmeans, "MAX_DIRECT_PARTIALS", 0)
+    shuffled = kmeans.fixed_start_kmeans(points, [3])[3]
+    seeded_shuffled = kmeans.seeded_kmeans(points, [3], restarts=2)[3]
+    assert shuffled.sizes == direct.sizes
+    assert shuffled.inertia == pytest.approx(direct.inertia, rel=1e-12)
+    assert seeded_shuffled.inertia == pytest.approx(seeded_direct.inertia, rel=1e-12)

@@ -119,14 +119,20 @@ def _lloyd_pass(points: DataFrame, fits: list[_Fit], features: Sequence[str]) ->
                for f in fits]
     kernel = functools.partial(kernels.lloyd_partials, features=list(features), fits=payload)
     partials = points.select(*features).mapInPandas(kernel, kernels.lloyd_schema(dims))
+    for fit in fits:
+        fit.stats = {}
+    centres = sum(len(f.centres) for f in fits)
+    if points.rdd.getNumPartitions() * centres <= MAX_DIRECT_PARTIALS:
+        # Few partial rows: fetch them as they are and skip a shuffle stage.
+        for r in partials.collect():
+            _merge_partial(fits[r["fit"]].stats, r, dims)
+        return
     sums = [F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)]
     far = F.max(F.struct("far_d", *[f"f{j}" for j in range(dims)])).alias("far")
     rows = (partials.groupBy("fit", "cluster")
             .agg(F.sum("n").alias("n"), *sums, F.sum("sse").alias("sse"),
                  F.sum("changed").alias("changed"), far)
             .collect())
-    for fit in fits:
-        fit.stats = {}
     for r in rows:
         point = [r["far"][f"f{j}"] for j in range(dims)]
         fits[r["fit"]].stats[r["cluster"]] = (
@@ -134,6 +140,23 @@ def _lloyd_pass(points: DataFrame, fits: list[_Fit], features: Sequence[str]) ->
             (r["far"]["far_d"], point))
 
 
+# Most per-task partial rows (tasks times centres) fetched without a shuffle.
+MAX_DIRECT_PARTIALS = 100_000
+
+
+def _merge_partial(stats: dict, r, dims: int) -> None:
+    """Add one task's partial row for a cluster into ``stats``."""
+    far = (r["far_d"], [r[f"f{j}"] for j in range(dims)])
+    sums = [r[f"s{j}"] for j in range(dims)]
+    old = stats.get(r["cluster"])
+    if old is None:
+        stats[r["cluster"]] = (r["n"], sums, r["sse"], r["changed"], far)
+        return
+    stats[r["cluster"]] = (old[0] + r["n"], [a + b for a, b in zip(old[1], sums)],
+                           old[2] + r["sse"], old[3] + r["changed"],
+                           far if far[0] > old[4][0] else old[4])
+
+
 def _update(fit: _Fit, relocate_empty: bool) -> None:
     """Move each centre to the mean of its points; empty clusters keep their
     centre, or are moved to the farthest points when ``relocate_empty``."""
@@ -270,10 +293,18 @@ def kmeans_plus_plus_starts(points: DataFrame, specs: Sequence[tuple[int, int]],
                                    specs=payload, step=step)
         proposals = points.select("_pid", *features).mapInPandas(
             kernel, kernels.seeding_schema(dims))
-        rows = (proposals.groupBy("spec")
-                .agg(F.max_by(F.struct(*[f"p{j}" for j in range(dims)]), "key").alias("p"))
-                .collect())
-        chosen = {r["spec"]: [float(r["p"][f"p{j}"]) for j in range(dims)] for r in rows}
+        chosen: dict[int, list[float]] = {}
+        if points.rdd.getNumPartitions() * len(pending) <= MAX_DIRECT_PARTIALS:
+            best: dict[int, float] = {}
+            for r in proposals.collect():
+                if r["spec"] not in best or r["key"] > best[r["spec"]]:
+                    best[r["spec"]] = r["key"]
+                    chosen[r["spec"]] = [float(r[f"p{j}"]) for j in range(dims)]
+        else:
+            rows = (proposals.groupBy("spec")
+                    .agg(F.max_by(F.struct(*[f"p{j}" for j in range(dims)]), "key").alias("p"))
+                    .collect())
+            chosen = {r["spec"]: [float(r["p"][f"p{j}"]) for j in range(dims)] for r in rows}
         for i in pending:
             if i not in chosen:
                 raise KMeansInputError(
