@@ -79,3 +79,18 @@ def test_merge_equals_recompute_and_is_idempotent(spark, small, tmp_path):
     assert merged == sorted(map(tuple, sales.rfm_dataset(spark, small).collect()))
     ids = [r[0] for r in merged]
     assert len(ids) == len(set(ids))
+
+
+def test_merge_rerun_after_interruption(spark, small, tmp_path):
+    pos, product = sales_tables(spark, small)
+    split = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
+    root = str(tmp_path / "store")
+    store = RfmStore(spark, root)
+    store.merge("first", pos.filter(F.col("recorded_at") < split), product)
+    # A merge that stopped after writing its purchase keys, before its marker.
+    second = pos.filter(F.col("recorded_at") >= split)
+    (second.select("customer_id", "purchase_time").distinct()
+     .write.parquet(f"{root}/purchases/batch=second"))
+    assert store.merge("second", second, product)
+    want = sorted(map(tuple, sales.rfm_dataset(spark, small).collect()))
+    assert sorted(map(tuple, store.table().collect())) == want

@@ -42,9 +42,6 @@ def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (diff * diff).sum(axis=2)
 
 
-LLOYD_COLUMNS = ["fit", "cluster", "n", "sse", "changed", "far_d"]
-
-
 def lloyd_schema(dims: int) -> str:
     sums = ", ".join(f"s{j} double" for j in range(dims))
     far = ", ".join(f"f{j} double" for j in range(dims))

@@ -36,10 +36,9 @@ class RfmStore:
     spark: SparkSession
     root: str
 
-    def _read(self, name: str, schema: str | None = None) -> DataFrame | None:
+    def _read(self, name: str) -> DataFrame | None:
         try:
-            reader = self.spark.read
-            return reader.parquet(f"{self.root}/{name}")
+            return self.spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException:
             return None
 
@@ -78,8 +77,11 @@ class RfmStore:
                               max_broadcast_rows=max_broadcast_rows)
         keys = (valued.filter(F.col("purchase_time").isNotNull())
                 .select("customer_id", "purchase_time").distinct())
-        known = self._read("purchases")
-        if known is not None:
+        committed = [f"{self.root}/purchases/batch={b}" for b, _ in merged]
+        if committed:
+            # Only keys of committed merges count; a merge that stopped before
+            # its marker left keys that its rerun overwrites.
+            known = self.spark.read.parquet(*committed)
             keys = keys.join(known.select("customer_id", "purchase_time"),
                              ["customer_id", "purchase_time"], "left_anti")
         keys.write.mode("overwrite").parquet(f"{self.root}/purchases/batch={batch_id}")
