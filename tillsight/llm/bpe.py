@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +61,7 @@ class ChunkedBpe:
         self._size = 0
 
     def __reduce__(self):
-        return ChunkedBpe, (self.file, self.cached_chars)
+        return _shared_bpe, (self.file, self.cached_chars)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -154,6 +154,12 @@ class ChunkedBpe:
         return b"".join([pieces[i] for i in map(int, ids.split(","))] if ids else []).decode(errors="replace")
 
 
+@lru_cache(maxsize=2)
+def _shared_bpe(file: str, cached_chars: int) -> ChunkedBpe:
+    """One encoder for all tasks that a worker process runs."""
+    return ChunkedBpe(file, cached_chars)
+
+
 def _blank_start(words: list[str]) -> bool:
     return any([w[:1].isspace() for w in words[1:]])
 

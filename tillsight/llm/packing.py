@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,7 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
 
     def __reduce__(self):
-        return WordEncoder, (self.file, self.cached_words)
+        return _shared_encoder, (self.file, self.cached_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -72,6 +72,12 @@ class WordEncoder:
         return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=2)
+def _shared_encoder(file: str, cached_words: int) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return WordEncoder(file, cached_words)
+
+
 def token_pieces(docs: DataFrame, file: str, capacity: int = CAPACITY, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """The tokens of each text and a closing id 0, cut into pieces of at most
