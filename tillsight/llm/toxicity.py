@@ -15,6 +15,8 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from sys import intern
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.common import whole_text
 
-SAMPLE_PER_CLASS = 1500  # labelled documents read for training, of each class
+SAMPLE_PER_CLASS = 800  # labelled documents read for training, of each class
 REJECT_SCORE = 0.3
 SPAN_SCORE = 0.5
 CHAIN = 128              # tokens in one chain; longer texts are several chains
@@ -31,6 +33,10 @@ _TOKEN = re.compile(r"[^\W\d_]+")
 _STEMS = (3, 4, 5, 6)
 
 
+#: Word weights by tagger, kept for all tasks that a worker process runs.
+_WORD_WEIGHTS: dict[str, dict[str, float]] = {}
+
+
 def tokens(text: str) -> list[str]:
     return _TOKEN.findall(text.lower())
 
@@ -71,17 +77,16 @@ class SpanTagger:
     weights: dict[str, float]
     bias: float
     move: np.ndarray
-    _known: dict[str, float] = field(default_factory=dict, repr=False)
-
-    def __getstate__(self):
-        return {**self.__dict__, "_known": {}}
+    key: str = field(default_factory=lambda: uuid4().hex)
 
     def marginals(self, words: list[str], lengths: np.ndarray) -> np.ndarray:
         """Probability that each token is toxic; ``lengths`` are the numbers of
         tokens of consecutive texts."""
         if not words:
             return np.zeros(0)
-        known, weights = self._known, self.weights
+        if self.key not in _WORD_WEIGHTS:
+            _WORD_WEIGHTS.clear()
+        known, weights = _WORD_WEIGHTS.setdefault(self.key, {}), self.weights
         if len(known) > 2_000_000:
             known.clear()
         for w in [w for w in words if w not in known]:
@@ -125,7 +130,7 @@ def toxic_forms(toxic: Iterable[list[str]], clean: Iterable[list[str]]) -> set[s
 def train_tagger(texts: list[str], toxic: list[bool], steps: int = 50) -> SpanTagger:
     """Fit the chain to whole labelled texts, on the Spark driver: the sample is
     bounded by ``SAMPLE_PER_CLASS``. Without both classes nothing is toxic."""
-    docs = [tokens(t) for t in texts]
+    docs = [[intern(w) for w in tokens(t)] for t in texts]
     each = min(sum(toxic), len(toxic) - sum(toxic))
     bad = toxic_forms([d for d, y in zip(docs, toxic, strict=True) if y][:each],
                       [d for d, y in zip(docs, toxic, strict=True) if not y][:each])
