@@ -10,7 +10,7 @@ most shingles stop after one or two.
 Documents with equal bags form one class. Classes that agree in a whole band of
 registers are candidates. In each bucket of candidates one class, the hub, is
 compared with all others; a bucket whose members are then all connected is done,
-any other continues with a new hub. So no bucket, however large, is expanded into
+any other continues with a new hub, or with all that is left of it if that is little. So no bucket, however large, is expanded into
 pairs, and no pair that could join two groups is skipped. Candidates are verified
 on their texts.
 """
@@ -33,6 +33,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
 _MASK = (1 << 48) - 1
+SMALL_BUCKET = 32  # members that may be compared with each other in one go
 _MAX_DOCS = 2048
 
 
@@ -159,18 +160,28 @@ def _linked(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     while not members.isEmpty():
         # the hub comes from the smallest group of the bucket, so outliers are settled first
         sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub"))
-        hubs = sizes.groupBy("bucket").agg(F.min(F.struct("n", "hub", "component")).alias("h")).select(
-            "bucket", "h.hub", F.col("h.component").alias("hub_component"))
+        hubs = sizes.groupBy("bucket").agg(F.min(F.struct("n", "hub", "component")).alias("h"),
+                                           F.sum("n").alias("size")).select(
+            "bucket", "size", "h.hub", F.col("h.component").alias("hub_component"))
         met = members.join(hubs, "bucket")
-        pairs = (met.filter("component != hub_component")
+        # after the first hub, what is left of a small bucket is compared at once
+        small = F.lit(groups is not None) & (F.col("size") <= SMALL_BUCKET)
+        left = met.filter(small).select("bucket", "node", "component")
+        other = left.select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+        pairs = (met.filter(~small).select("bucket", "node", "component", "hub", "hub_component")
+                 .unionByName(left.join(other, "bucket"))
+                 .filter("component != hub_component")
                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
         sides = (pairs.join(texts.select(F.col("row_id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("row_id").alias("b"), F.col("text").alias("text_b")), "b"))
         found = stored(sides.select("a", "b", "text_a", "text_b")
                        .mapInArrow(_similar(similarity), "a long, b long"), "similar")
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-        rest = (met.filter("node != hub").select("bucket", "node").join(groups, "node", "left")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            groups = components(links)
+        elif groups is None:
+            groups = components(found)
+        rest = (met.filter(~small).filter("node != hub").select("bucket", "node").join(groups, "node", "left")
                 .select("bucket", "node", F.coalesce("component", "node").alias("component")))
         mixed = (rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                  .filter("x != y").select("bucket"))
