@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tillsight.llm.common import whole_text
 from tillsight.llm.gear import cut_points
@@ -43,6 +44,19 @@ def _bytes_of_symbols() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+_SYMBOL_OF_BYTE = {b: s for s, b in _bytes_of_symbols().items()}
+
+
+def plain_word_ids(model: BPE, word: str) -> list[int] | None:
+    """Ids of a word of Western letters, with or without a space before it: one
+    piece for every byte-level tokenizer, so its model alone is asked. None for
+    anything else."""
+    letters = word[1:] if word[:1] == " " else word
+    if letters.isalpha() and max(letters) < "\u0100":
+        return [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE))]
+    return None
+
+
 def split_marks(word: str) -> tuple[str, ...]:
     """A word and the commas or full stops behind it. Tokenizers that split
     letters from punctuation always start a new piece there, unless the last
@@ -70,6 +84,10 @@ class ChunkedBpe:
         t.no_padding()
         return t
 
+    @cached_property
+    def _model(self) -> BPE:
+        return self.tokenizer.model
+
     @cached_property
     def _special(self) -> dict[str, int]:
         return {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
@@ -96,7 +114,8 @@ class ChunkedBpe:
         for w in [w for w in words if w not in known]:
             parts = [x for x in split_marks(w) if x not in known]
             for x in parts:
-                ids = self.tokenizer.encode(x, add_special_tokens=False).ids
+                if (ids := plain_word_ids(self._model, x)) is None:
+                    ids = self.tokenizer.encode(x, add_special_tokens=False).ids
                 known[x] = (",".join(map(str, ids)), len(ids))
             if w not in known:
                 (a, n), (b, m) = (known[x] for x in split_marks(w))

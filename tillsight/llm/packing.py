@@ -16,6 +16,7 @@ its length, and the rank says which sequence it belongs to.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
@@ -26,8 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from tillsight.llm.bpe import split_marks
+from tillsight.llm.bpe import plain_word_ids, split_marks
 from tillsight.llm.common import stored, whole_text
 
 CAPACITY = 2048
@@ -54,6 +56,19 @@ class WordEncoder:
         t.no_padding()
         return t
 
+    @cached_property
+    def _model(self) -> BPE:
+        return self._tokenizer.model
+
+    def _word(self, word: str) -> bytes:
+        # in lower case, a capitalised word shares the ids of the plain one
+        if word.isalpha() and max(word) < "\u0100":
+            low = word.lower()
+            if low not in self._known:
+                self._known[low] = array("I", plain_word_ids(self._model, low)).tobytes()
+            return self._known[low]
+        return self._encode(word)
+
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -67,7 +82,7 @@ class WordEncoder:
             parts = split_marks(w)
             for x in parts:
                 if x not in known:
-                    known[x] = self._encode(x)
+                    known[x] = self._word(x)
             known[w] = b"".join([known[x] for x in parts])
         return b"".join([known[w] for w in words])
 
