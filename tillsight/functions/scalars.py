@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 # A number written as text: optional sign, digits with an optional decimal
 # point (digits on at least one side), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity written as text, any case, optional sign.
-INFINITY_TEXT = r"(?i)^[+-]?(inf|infinity)$"
+INFINITY_TEXT = r"(?i)^[+-]?(inf|infinity)\z"
 
 
 def analysis_timestamp(text: str) -> Column:
@@ -38,7 +38,7 @@ def parse_number(text: Column | str) -> Column:
     not, although a bare ``try_cast`` would accept some of them.
     """
     text = F.col(text) if isinstance(text, str) else text
-    bare = F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    bare = F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
     return (
         F.when(bare.rlike(DECIMAL_TEXT), bare.try_cast("double"))
         .when(bare.rlike(INFINITY_TEXT),

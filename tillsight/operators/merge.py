@@ -36,16 +36,17 @@ class RfmStore:
     spark: SparkSession
     root: str
 
-    def _read(self, name: str) -> DataFrame | None:
+    def _read(self, name: str, schema: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
         except AnalysisException:
             return None
 
     def merged_batches(self) -> list[tuple[str, int]]:
         """(batch id, state version) of every committed merge; a handful of
         rows per merge, read on the Spark driver."""
-        markers = self._read("batches")
+        # declared, or an id like 007 or 2024-07-01 would come back as another type
+        markers = self._read("batches", "version int, batch string")
         if markers is None:
             return []
         return [(r["batch"], r["version"]) for r in markers.select("batch", "version").collect()]

@@ -24,17 +24,19 @@ def customer_aggregates(valued: DataFrame, customer_col: str = "customer_id",
                         time_col: str = "purchase_time",
                         value_col: str | None = "transaction_value",
                         approximate_frequency: bool = False,
-                        relative_error: float = 0.02) -> DataFrame:
+                        sketch_size: int = 12) -> DataFrame:
     """Latest purchase, distinct purchase count and money total per customer.
 
     A purchase is one purchase timestamp: lines sharing a time are one
     purchase, NULL times count for nothing. The money total skips NULL values
     and is NULL when all are NULL. ``approximate_frequency`` swaps the exact
-    distinct count for a HyperLogLog++ estimate, which saves the shuffle by
-    (customer, time) on very large tables.
+    distinct count for a HyperLogLog sketch of 2 to the ``sketch_size`` registers,
+    which saves the shuffle by (customer, time) on very large tables.
     """
     time = F.col(time_col)
-    frequency = (F.approx_count_distinct(time, relative_error) if approximate_frequency
+    moment = F.timestamp_diff("MICROSECOND", analysis_timestamp("1970-01-01"), time)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(moment, sketch_size))
+    frequency = (F.coalesce(estimate, F.lit(0)) if approximate_frequency
                  else F.count_distinct(time))
     aggs = [F.max(time).alias("last_purchase"), frequency.alias("frequency")]
     if value_col is not None:

@@ -13,13 +13,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight import FEATURES
+from tillsight.functions.scalars import parse_number
 from tillsight.functions.segments import DEFAULT_RULES, SegmentRules
-from tillsight.operators import features as feat
 from tillsight.operators import kmeans, rfm
 from tillsight.operators.merge import RfmStore
 from tillsight.plans import segments as seg
@@ -53,10 +53,12 @@ class SegmentationResult:
 def numeric_features(stored: DataFrame) -> DataFrame:
     """Clean points from a stored RFM table: text features are parsed by the
     feed rules, numeric ones cast; rows with a missing feature drop."""
-    if all(isinstance(stored.schema[c].dataType, T.StringType) for c in FEATURES):
-        return feat.clean_features(stored)
-    casted = stored.select("customer_id", *[F.col(c).cast("double").alias(c) for c in FEATURES])
-    return casted.na.drop(subset=list(FEATURES))
+    def number(column: str) -> Column:
+        is_text = isinstance(stored.schema[column].dataType, T.StringType)
+        return (parse_number(column) if is_text else F.col(column).cast("double")).alias(column)
+
+    points = stored.select("customer_id", *[number(c) for c in FEATURES])
+    return points.na.drop(subset=list(FEATURES))
 
 
 def segment_stored_rows(stored: DataFrame, warehouse: Warehouse | None,
@@ -66,8 +68,17 @@ def segment_stored_rows(stored: DataFrame, warehouse: Warehouse | None,
     clusters and append the named rows; optionally also the elbow curve and
     the validation scores."""
     spark = stored.sparkSession
-    points = kmeans.prepare_points(numeric_features(stored))
-    elbow = seg.seeded_elbow(points) if with_side_outputs else None
+    clean = numeric_features(stored)
+    if clean.isEmpty():
+        empty = clean.withColumns({"cluster": F.lit(0), "description": F.lit("")})
+        return SegmentationResult(empty, None, None, 0)
+    points = kmeans.prepare_points(clean)
+    elbow = None
+    if with_side_outputs:
+        try:
+            elbow = seg.seeded_elbow(points)
+        except ValueError as exc:  # fewer distinct points than the curve's largest k
+            log.warning("elbow curve unavailable: %s", exc)
     clustering = seg.seeded_clustering(points)
     scores = None
     if with_side_outputs:
@@ -90,6 +101,21 @@ def run_segmentation_job(spark: SparkSession, folder: str, warehouse: Warehouse,
                                with_side_outputs)
 
 
+def rfm_dataset(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run the RFM job and return the stored table in customer order. Without a
+    warehouse the job stores into a new one."""
+    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
+    run_rfm_job(spark, folder, warehouse)
+    return warehouse.read(RFM_TABLE).orderBy("customer_id")
+
+
+def customer_segments(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run the segmentation job with all its outputs and return the rows it
+    stored. Without a warehouse the job stores into a new one."""
+    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
+    return run_segmentation_job(spark, folder, warehouse).segments
+
+
 def sales_to_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Both stages in order into a new warehouse: RFM rows appended, read back
     and segmented; returns the stored segments."""

@@ -8,10 +8,11 @@ the test suite runs it in DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import pricing, rfm
+from tillsight.session import checkpointed
 from tillsight.sources.tables import sales_tables
 
 VALUED_SALES_LINES_SQL = """
@@ -168,7 +169,9 @@ def rfm_dataset_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     of them stands for the line before pricing.
     """
     pos, product = sales_tables(spark, folder)
-    return rfm.rfm_dataset(pos.dropDuplicates(["line_id"]), product)
+    lines = (pos.filter(F.col("customer_id").isNotNull())
+             .select("line_id", "customer_id", "product_code", "quantity", "purchase_time").distinct())
+    return rfm.rfm_dataset(lines, product)
 
 
 def rfm_approx_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,15 +234,76 @@ def rfm_row_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(known, null_pairs).otherwise(0)).alias("null_pairs"),
         F.count(F.when(rows > 0, F.col("purchase_time"))).alias("timed_pairs"))
     has_pair = known & (F.col("pairs") > 0)
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
     return per_customer.agg(
-        F.sum("lines").alias("lines"),
+        total("lines").alias("lines"),
         F.coalesce(F.sum(F.when(~known, F.col("lines"))), F.lit(0)).cast("bigint")
         .alias("anonymous_lines"),
-        F.sum("unpaired").cast("bigint").alias("unpaired_lines"),
-        F.sum("pairs").cast("bigint").alias("pairs"),
-        F.sum("null_pairs").cast("bigint").alias("null_value_pairs"),
+        total("unpaired").alias("unpaired_lines"),
+        total("pairs").alias("pairs"),
+        total("null_pairs").alias("null_value_pairs"),
         F.count(F.when(has_pair, 1)).alias("customers"),
         F.count(F.when(has_pair & (F.col("pairs") == F.col("null_pairs")), 1))
         .alias("customers_null_monetary"),
         F.count(F.when(has_pair & (F.col("timed_pairs") == 0), 1))
         .alias("customers_null_recency"))
+
+
+_SCORED = {"recency_days": "recency_score", "frequency": "frequency_score",
+           "monetary_value": "monetary_score"}
+
+
+def _fifth_bounds(values: DataFrame, column: str, worst_first: Column) -> list:
+    """The values below which one to four fifths of the rows are worst.
+
+    A global sort numbers the rows; how many rows each partition holds says where
+    the four wanted ones lie, so only those and the counts reach the driver.
+    """
+    ranked = checkpointed(values.filter(F.col(column).isNotNull()).orderBy(worst_first)
+                          .select(column, F.monotonically_increasing_id().alias("place")))
+    part = F.shiftright("place", 33)
+    sizes = ranked.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
+    n, places = sum(r["n"] for r in sizes), []
+    for fifth in range(1, 5) if n else ():
+        left = -(-fifth * n // 5)
+        for r in sizes:
+            if left <= r["n"]:
+                places.append((r["part"] << 33) + left - 1)
+                break
+            left -= r["n"]
+    found = {r["place"]: r[column] for r in ranked.filter(F.col("place").isin(places)).collect()}
+    return [found[p] for p in places]
+
+
+def rfm_quantile_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM rows with a score from 1 (worst fifth) to 5 (best fifth) for each value.
+
+    Recent, frequent and valuable customers score high. Equal values score alike,
+    and an unknown value has no score.
+    """
+    pos, product = sales_tables(spark, folder)
+    table = checkpointed(rfm.rfm_dataset(pos, product, sort=False))
+    for column, score in _SCORED.items():
+        low_is_best = column == "recency_days"
+        value = F.col(column)
+        bounds = _fifth_bounds(table, column, value.desc() if low_is_best else value.asc())
+        passed = F.lit(1)
+        for b in bounds:
+            passed = passed + F.when(value < F.lit(b) if low_is_best else value > F.lit(b), 1).otherwise(0)
+        table = table.withColumn(score, F.when(value.isNotNull(), passed).cast("int"))
+    return table
+
+
+RFM_QUANTILE_SCORES_SQL = f"""
+WITH r AS ({RFM_DATASET_SQL.strip().rstrip(";")})
+SELECT customer_id, recency_days, frequency, monetary_value,
+  CASE WHEN recency_days IS NOT NULL THEN 1 + 5 * (rank() OVER (ORDER BY recency_days DESC NULLS LAST) - 1)
+    // count(recency_days) OVER () END AS recency_score,
+  CASE WHEN frequency IS NOT NULL THEN 1 + 5 * (rank() OVER (ORDER BY frequency NULLS LAST) - 1)
+    // count(frequency) OVER () END AS frequency_score,
+  CASE WHEN monetary_value IS NOT NULL THEN 1 + 5 * (rank() OVER (ORDER BY monetary_value NULLS LAST) - 1)
+    // count(monetary_value) OVER () END AS monetary_score
+FROM r
+"""

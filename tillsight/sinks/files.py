@@ -35,5 +35,5 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder written by ``export_csv`` with a declared schema; empty
     fields read as NULL and ``""`` as an empty string."""
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
-            .option("enforceSchema", "false").option("nullValue", _NULL_MARKER)
+            .option("enforceSchema", "false").option("multiLine", "true").option("nullValue", _NULL_MARKER)
             .option("emptyValue", "").csv(path))
