@@ -118,13 +118,28 @@ def test_seeded_elbow_is_bounded_by_single_cluster(spark, small):
     assert 0 <= elbow[3] <= elbow[1] and elbow[2] <= elbow[1]
 
 
-def test_shuffled_and_direct_partials_agree(spark, small, monkeypatch):
-    points = seg.clean_points(spark, small).repartition(4)
-    direct = kmeans.fixed_start_kmeans(points, [3])[3]
-    seeded_direct = kmeans.seeded_kmeans(points, [3], restarts=2)[3]
-    monkeypatch.setattr(kmeans, "MAX_DIRECT_PARTIALS", 0)
-    shuffled = kmeans.fixed_start_kmeans(points, [3])[3]
-    seeded_shuffled = kmeans.seeded_kmeans(points, [3], restarts=2)[3]
-    assert shuffled.sizes == direct.sizes
-    assert shuffled.inertia == pytest.approx(direct.inertia, rel=1e-12)
-    assert seeded_shuffled.inertia == pytest.approx(seeded_direct.inertia, rel=1e-12)
+def test_partitioning_does_not_change_fits(spark, small):
+    points = seg.clean_points(spark, small)
+    one, many = (kmeans.fixed_start_kmeans(p, [3])[3] for p in (points.coalesce(1), points.repartition(7)))
+    assert many.sizes == one.sizes
+    assert many.inertia == pytest.approx(one.inertia, rel=1e-12)
+
+
+def test_unconverged_fit_is_reported_with_centres_that_match_its_labels(spark, small):
+    points = seg.clean_points(spark, small)
+    with pytest.warns(kmeans.UnconvergedWarning):
+        fit = kmeans.seeded_kmeans(points, [5], restarts=1, max_iter=1)[5]
+    assert not fit.converged
+    counts = {r["cluster"]: r["count"] for r in
+              kmeans.assign_result(points, fit).groupBy("cluster").count().collect()}
+    assert [counts.get(i, 0) for i in range(5)] == fit.sizes
+
+
+def test_start_centres_are_the_first_distinct_points(spark):
+    rows = [(1, 1, 1, 1), (1, 0, 9, 9), (2, 1, 1, 1), (3, 0, 9, 9), (4, 5, 5, 5)]
+    points = points_of(spark, rows)
+    assert kmeans.first_distinct_points(points, 3, ["customer_id"]) == [[0, 9, 9], [1, 1, 1], [5, 5, 5]]
+    assert kmeans.first_distinct_points(points, 3, ["customer_id"], distinct=False) == [
+        [0, 9, 9], [1, 1, 1], [1, 1, 1]]
+    with pytest.raises(kmeans.KMeansInputError):
+        kmeans.first_distinct_points(points, 4, ["customer_id"])

@@ -4,9 +4,8 @@ MLlib's ``KMeans`` runs one fit at a time, rejects k = 1, has no restarts and
 reports the cost of the step before the last. The segmentation job needs the
 best of ten seeded restarts for each k from 1 to 10, so this module advances
 every fit together: one pass over the cached points assigns each point to its
-nearest centre under every fit (a projection inside whole-stage code
-generation), explodes to one row per fit and aggregates by (fit, cluster) with
-map-side partial aggregation. Only the per-cluster sums, at most the total
+nearest centre under every fit and reduces each task's points to one partial
+row per (fit, cluster), which Spark sums. Only the per-cluster sums, at most the total
 number of centres, return to the Spark driver, which computes the next centres.
 
 Two ways to start:
@@ -21,6 +20,7 @@ Two ways to start:
 from __future__ import annotations
 
 import functools
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -45,6 +45,10 @@ class KMeansInputError(ValueError):
     distinct points for the requested number of clusters."""
 
 
+class UnconvergedWarning(UserWarning):
+    """A fit used up its iterations while points still changed cluster."""
+
+
 @dataclass
 class KMeansResult:
     """A finished fit, clusters renumbered by ascending ordering feature.
@@ -53,6 +57,7 @@ class KMeansResult:
     of the points assigned to them (equal once Lloyd steps have converged),
     ``sizes`` and ``cluster_inertia`` their point counts and squared-distance
     sums. ``start_index`` maps each cluster to its index before renumbering.
+    ``converged`` tells whether Lloyd steps ran until no point moved.
     """
 
     k: int
@@ -74,6 +79,8 @@ class _Fit:
     key: object
     centres: list[Centre]
     previous: list[Centre] | None = None
+    inertia: float | None = None
+    settling: bool = False
     done: bool = False
     iterations: int = 0
     stats: dict = field(default_factory=dict)
@@ -111,22 +118,17 @@ def _lloyd_pass(points: DataFrame, fits: list[_Fit], features: Sequence[str]) ->
     task closure, so nothing is recompiled when they move. Fills
     ``fit.stats[cluster] = (n, sums, sse, changed, (far_d, far_point))``
     where ``changed`` counts points whose cluster differs from the one under
-    the previous centres.
+    the previous centres; they are compared only once a fit is settling, until
+    then every point counts as changed.
     """
     dims = len(features)
     payload = [(np.asarray(f.centres, dtype=float),
-                None if f.previous is None else np.asarray(f.previous, dtype=float))
+                np.asarray(f.previous, dtype=float) if f.settling and f.previous else None)
                for f in fits]
     kernel = functools.partial(kernels.lloyd_partials, features=list(features), fits=payload)
     partials = points.select(*features).mapInPandas(kernel, kernels.lloyd_schema(dims))
     for fit in fits:
         fit.stats = {}
-    centres = sum(len(f.centres) for f in fits)
-    if points.rdd.getNumPartitions() * centres <= MAX_DIRECT_PARTIALS:
-        # Few partial rows: fetch them as they are and skip a shuffle stage.
-        for r in partials.collect():
-            _merge_partial(fits[r["fit"]].stats, r, dims)
-        return
     sums = [F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)]
     far = F.max(F.struct("far_d", *[f"f{j}" for j in range(dims)])).alias("far")
     rows = (partials.groupBy("fit", "cluster")
@@ -140,21 +142,8 @@ def _lloyd_pass(points: DataFrame, fits: list[_Fit], features: Sequence[str]) ->
             (r["far"]["far_d"], point))
 
 
-# Most per-task partial rows (tasks times centres) fetched without a shuffle.
-MAX_DIRECT_PARTIALS = 100_000
-
-
-def _merge_partial(stats: dict, r, dims: int) -> None:
-    """Add one task's partial row for a cluster into ``stats``."""
-    far = (r["far_d"], [r[f"f{j}"] for j in range(dims)])
-    sums = [r[f"s{j}"] for j in range(dims)]
-    old = stats.get(r["cluster"])
-    if old is None:
-        stats[r["cluster"]] = (r["n"], sums, r["sse"], r["changed"], far)
-        return
-    stats[r["cluster"]] = (old[0] + r["n"], [a + b for a, b in zip(old[1], sums)],
-                           old[2] + r["sse"], old[3] + r["changed"],
-                           far if far[0] > old[4][0] else old[4])
+# A fit is settling once a step lowers its inertia by less than this share.
+SETTLING_SHARE = 0.01
 
 
 def _update(fit: _Fit, relocate_empty: bool) -> None:
@@ -186,6 +175,9 @@ def _run(points: DataFrame, fits: list[_Fit], features: Sequence[str], max_updat
             break
         _lloyd_pass(points, active, features)
         for fit in active:
+            inertia = sum(s[2] for s in fit.stats.values())
+            fit.settling = fit.inertia is not None and fit.inertia - inertia <= SETTLING_SHARE * fit.inertia
+            fit.inertia = inertia
             stable = (until_stable and fit.previous is not None
                       and sum(s[3] for s in fit.stats.values()) == 0
                       and all(s[0] > 0 for s in fit.stats.values())
@@ -196,9 +188,9 @@ def _run(points: DataFrame, fits: list[_Fit], features: Sequence[str], max_updat
 
 
 def _finish(points: DataFrame, fits: list[_Fit], features: Sequence[str],
-            order_feature: int, by_means: bool = False) -> list[KMeansResult]:
+            order_feature: int) -> list[KMeansResult]:
     """Final assignment at the last centres, then renumbering by the ordering
-    feature of the centres (or of the assigned points' means)."""
+    feature of the centres."""
     for fit in fits:
         fit.previous = None
     _lloyd_pass(points, fits, features)
@@ -216,9 +208,7 @@ def _finish(points: DataFrame, fits: list[_Fit], features: Sequence[str],
                 sizes.append(int(stat[0]))
                 inertia.append(float(stat[2]))
                 means.append([s / stat[0] for s in stat[1]])
-        ranked = [means[i] if by_means and means[i] is not None else fit.centres[i]
-                  for i in range(k)]
-        order = sorted(range(k), key=lambda i: (ranked[i][order_feature], i))
+        order = sorted(range(k), key=lambda i: (fit.centres[i][order_feature], i))
         results.append(KMeansResult(
             k=k, centres=[fit.centres[i] for i in order], means=[means[i] for i in order],
             sizes=[sizes[i] for i in order], cluster_inertia=[inertia[i] for i in order],
@@ -230,25 +220,17 @@ def first_distinct_points(points: DataFrame, k: int, order: Sequence[str],
                           features: Sequence[str] = FEATURES,
                           distinct: bool = True) -> list[Centre]:
     """The first ``k`` points in ``order`` (distinct feature triples when
-    ``distinct``), read with a top-n scan that grows until it holds them.
+    ``distinct``). Only k rows reach the Spark driver.
 
     Raises ``KMeansInputError`` if the data has fewer than ``k`` such points.
     """
-    ordered = points.select(*order, *features).orderBy(*order, *features)
-    n = max(4 * k, 16)
-    while True:
-        rows = ordered.limit(n).collect()
-        chosen: list[Centre] = []
-        for r in rows:
-            triple = [float(r[c]) for c in features]
-            if not distinct or triple not in chosen:
-                chosen.append(triple)
-            if len(chosen) == k:
-                return chosen
-        if len(rows) < n:
-            raise KMeansInputError(
-                f"{len(chosen)} distinct points, fewer than the {k} clusters asked for")
-        n *= 4
+    if distinct:
+        points = points.groupBy(*features).agg(F.min(F.struct(*order)).alias("_first"))
+        order = ["_first"]
+    rows = points.orderBy(*order, *features).limit(k).select(*features).collect()
+    if len(rows) < k:
+        raise KMeansInputError(f"{len(rows)} distinct points, fewer than the {k} clusters asked for")
+    return [[float(v) for v in r] for r in rows]
 
 
 def fixed_start_kmeans(points: DataFrame, ks: Sequence[int], updates: int = 10,
@@ -293,18 +275,10 @@ def kmeans_plus_plus_starts(points: DataFrame, specs: Sequence[tuple[int, int]],
                                    specs=payload, step=step)
         proposals = points.select("_pid", *features).mapInPandas(
             kernel, kernels.seeding_schema(dims))
-        chosen: dict[int, list[float]] = {}
-        if points.rdd.getNumPartitions() * len(pending) <= MAX_DIRECT_PARTIALS:
-            best: dict[int, float] = {}
-            for r in proposals.collect():
-                if r["spec"] not in best or r["key"] > best[r["spec"]]:
-                    best[r["spec"]] = r["key"]
-                    chosen[r["spec"]] = [float(r[f"p{j}"]) for j in range(dims)]
-        else:
-            rows = (proposals.groupBy("spec")
-                    .agg(F.max_by(F.struct(*[f"p{j}" for j in range(dims)]), "key").alias("p"))
-                    .collect())
-            chosen = {r["spec"]: [float(r["p"][f"p{j}"]) for j in range(dims)] for r in rows}
+        rows = (proposals.groupBy("spec")
+                .agg(F.max_by(F.struct(*[f"p{j}" for j in range(dims)]), "key").alias("p"))
+                .collect())
+        chosen = {r["spec"]: [float(v) for v in r["p"]] for r in rows}
         for i in pending:
             if i not in chosen:
                 raise KMeansInputError(
@@ -319,8 +293,9 @@ def seeded_kmeans(points: DataFrame, ks: Sequence[int], restarts: int = 10, seed
     """Best of ``restarts`` seeded k-means fits for each k in ``ks``.
 
     Restart r uses seed ``seed + r`` for its k-means++ start; Lloyd steps run
-    until no point changes cluster (at most ``max_iter``), moving a centre
-    that loses all its points to the farthest point. The restart with the
+    until no point changes cluster, moving a centre that loses all its points
+    to the farthest point. A kept fit that ``max_iter`` steps did not settle has
+    ``converged`` False and raises an ``UnconvergedWarning``. The restart with the
     lowest inertia, measured at its final centres, is kept. Clusters are
     renumbered by ascending ``features[order_feature]``.
     """
@@ -328,15 +303,14 @@ def seeded_kmeans(points: DataFrame, ks: Sequence[int], restarts: int = 10, seed
     starts = kmeans_plus_plus_starts(points, specs, features)
     fits = [_Fit(key=spec, centres=start) for spec, start in zip(specs, starts)]
     _run(points, fits, features, max_iter, until_stable=True, relocate_empty=True)
-    results = _finish(points, fits, features, order_feature, by_means=True)
+    results = _finish(points, fits, features, order_feature)
     best: dict[int, KMeansResult] = {}
     for (k, _), result in zip(specs, results):
         if k not in best or result.inertia < best[k].inertia:
             best[k] = result
-    for k, result in best.items():
-        # Report the means of the final assignment as the centres.
-        result.centres = [m if m is not None else c
-                          for m, c in zip(result.means, result.centres)]
+    if moving := [k for k, result in best.items() if not result.converged]:
+        warnings.warn(f"points still changed cluster after {max_iter} steps for k = {moving}",
+                      UnconvergedWarning, stacklevel=2)
     return best
 
 
