@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tillsight.llm.components import components
 from tillsight.llm.near_dedup import near_duplicates, probability_jaccard, shingle_bags, signatures, _WordHashes
@@ -59,3 +60,21 @@ def test_groups_equal_brute_force(spark):
                 group = [low if g == high else g for g in group]
     assert [got[i] for i in range(len(texts))] == group
     assert near_duplicates(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("links", [
+    [],
+    [(5, 5)],
+    [(1, 2), (2, 1), (1, 2)],
+    [(9, 1), (9, 2), (9, 3)],
+    [(i, i + 1) for i in range(40)],
+    [(1, 7), (7, 3), (3, 9), (4, 8), (8, 6), (10, 11), (11, 10)],
+])
+def test_components_are_named_by_their_smallest_node(spark, links):
+    names = {n: n for link in links for n in link if link[0] != link[1]}
+    for _ in names:
+        for a, b in links:
+            if a != b:
+                names[a] = names[b] = min(names[a], names[b])
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in found) == sorted(names.items())

@@ -22,21 +22,22 @@ def components(edges: DataFrame) -> DataFrame:
         joined = rows.join(least.select("a", "least"), "a")
         return joined.filter(keep).select(F.col("b").alias("a"), F.col("least").alias("b")), least
 
-    def signature(rows: DataFrame) -> tuple:
-        return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 2**40)).first())
+    def only_stars(rows: DataFrame) -> bool:
+        """Whether every larger node has one link, to a node that has none."""
+        ends = (rows.select(F.col("a").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("centre"))
+                .unionByName(rows.select(F.col("b").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("centre"))))
+        nodes = ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("centre").alias("centre"))
+        worst = nodes.filter("links > 0").agg(F.max(F.col("links") + F.col("centre"))).first()[0]
+        return worst is None or worst == 1
 
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .filter("a != b").distinct(), "edges")
-    seen = signature(edges)
-    while True:
+    while not only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger, _ = linked(both, "b > a")
         larger = stored(larger.filter("a != b").distinct(), "edges")
         smaller, least = linked(larger, "b > least")
         edges = stored(smaller.unionByName(least.select("a", F.col("least").alias("b")))
                        .filter("a != b").distinct(), "edges")
-        if (now := signature(edges)) == seen:
-            break
-        seen = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

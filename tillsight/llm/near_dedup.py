@@ -155,7 +155,7 @@ def _similar(least: float):
 def _linked(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
     """The groups (node, component) that verified links make of the members of
     all buckets; None if there are no buckets."""
-    links = groups = None
+    groups = None
     members = entries.withColumn("component", F.col("node"))
     while not members.isEmpty():
         # the hub comes from the smallest group of the bucket, so outliers are settled first
@@ -176,11 +176,11 @@ def _linked(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFram
                  .join(texts.select(F.col("row_id").alias("b"), F.col("text").alias("text_b")), "b"))
         found = stored(sides.select("a", "b", "text_a", "text_b")
                        .mapInArrow(_similar(similarity), "a long, b long"), "similar")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            groups = components(links)
-        elif groups is None:
+        if groups is None:
             groups = components(found)
+        elif not found.isEmpty():
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = components(known.unionByName(found))
         rest = (met.filter(~small).filter("node != hub").select("bucket", "node").join(groups, "node", "left")
                 .select("bucket", "node", F.coalesce("component", "node").alias("component")))
         mixed = (rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
