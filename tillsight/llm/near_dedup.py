@@ -10,9 +10,9 @@ most shingles stop after one or two.
 Documents with equal bags form one class. Classes that agree in a whole band of
 registers are candidates. In each bucket of candidates one class, the hub, is
 compared with all others; a bucket whose members are then all connected is done,
-any other continues with a new hub, or with all that is left of it if that is little. So no bucket, however large, is expanded into
-pairs, and no pair that could join two groups is skipped. Candidates are verified
-on their texts.
+and any other continues with more hubs. So a large group is never expanded into
+pairs, and no pair that could join two groups is skipped. Candidates whose whole
+signatures agree well enough are verified on their texts.
 """
 
 from __future__ import annotations
@@ -32,8 +32,11 @@ from tillsight.llm.components import components
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
+#: Signatures agree in this much less than the similarity of their documents with a
+#: probability of about 2e-6, far less often than no band agrees.
+SIGNATURE_ERROR = 0.2
 _MASK = (1 << 48) - 1
-SMALL_BUCKET = 32  # members that may be compared with each other in one go
+MORE_HUBS = 32  # each round compares with so many times the hubs of the one before
 _MAX_DOCS = 2048
 
 
@@ -59,7 +62,7 @@ def shingle_bags(texts: list[str], hashes: dict[str, int]) -> tuple[np.ndarray,
     five words is one shingle; a text without words has none.
     """
     words = [t.lower().split() for t in texts]
-    lengths = np.array([len(w) for w in words])
+    lengths = np.array([len(w) for w in words], np.int64)
     own = np.fromiter((hashes[w] for d in words for w in d), np.uint64, int(lengths.sum()))
     ends = np.cumsum(lengths)
     size = np.minimum(lengths, SHINGLE_WORDS)
@@ -118,7 +121,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch = whole.slice(begin, _MAX_DOCS)
             doc, shingle, count = shingle_bags(batch["text"].to_pylist(), hashes)
             n = batch.num_rows
-            owner = signatures(doc, shingle, count, n).reshape(n, BANDS, BAND_ROWS)
+            owner = signatures(doc, shingle, count, n)
+            brief = [row.tobytes() for row in _mix(owner).astype(np.uint16)]
+            owner = owner.reshape(n, BANDS, BAND_ROWS)
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS)).copy()
             for k in range(BAND_ROWS):
                 band = _mix(band * np.uint64(0x9E3779B97F4A7C15) + owner[:, :, k])
@@ -126,10 +131,17 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bags = [hashlib.blake2b(shingle[a:b].tobytes() + count[a:b].tobytes(), digest_size=16).digest()
                     if b > a else None for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch["row_id"], batch["doc_id"], batch["text"], pa.array(bags, pa.binary()),
+                [batch["row_id"], batch["doc_id"], batch["text"], pa.array(bags, pa.binary()), pa.array(brief, pa.binary()),
                  pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * BANDS,
                                           pa.array(band.reshape(-1).view(np.int64)))],
-                ["row_id", "doc_id", "text", "bag", "bands"])
+                ["row_id", "doc_id", "text", "bag", "signature", "bands"])
+
+
+def _agreement(batch: pa.RecordBatch) -> np.ndarray:
+    """Share of registers in which the two signatures of each row agree."""
+    a, b = (np.frombuffer(b"".join(batch[side].to_pylist()), np.uint16).reshape(-1, BANDS * BAND_ROWS)
+            for side in ("signature_a", "signature_b"))
+    return (a == b).mean(axis=1)
 
 
 def _similar(least: float):
@@ -138,6 +150,7 @@ def _similar(least: float):
         for whole in batches:
             for begin in range(0, whole.num_rows, _MAX_DOCS):
                 batch = whole.slice(begin, _MAX_DOCS)
+                batch = batch.filter(pa.array(_agreement(batch) >= least - SIGNATURE_ERROR))
                 sides = []
                 for side in ("text_a", "text_b"):
                     texts = batch[side].to_pylist()
@@ -155,37 +168,37 @@ def _similar(least: float):
 def _linked(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
     """The groups (node, component) that verified links make of the members of
     all buckets; None if there are no buckets."""
-    groups = None
-    members = entries.withColumn("component", F.col("node"))
+    groups, most = None, 1
+    members = entries.withColumns({"component": F.col("node"), "size": F.lit(None).cast("long")})
     while not members.isEmpty():
-        # the hub comes from the smallest group of the bucket, so outliers are settled first
-        sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub"))
-        hubs = sizes.groupBy("bucket").agg(F.min(F.struct("n", "hub", "component")).alias("h"),
-                                           F.sum("n").alias("size")).select(
-            "bucket", "size", "h.hub", F.col("h.component").alias("hub_component"))
-        met = members.join(hubs, "bucket")
-        # after the first hub, what is left of a small bucket is compared at once
-        small = F.lit(groups is not None) & (F.col("size") <= SMALL_BUCKET)
-        left = met.filter(small).select("bucket", "node", "component")
-        other = left.select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-        pairs = (met.filter(~small).select("bucket", "node", "component", "hub", "hub_component")
-                 .unionByName(left.join(other, "bucket"))
-                 .filter("component != hub_component")
+        # a bucket of few members is settled at once: each of them is a hub
+        slot = F.when(F.col("size") <= most, F.col("node")).otherwise(F.pmod(F.hash("node"), F.lit(most)).cast("long"))
+        # hubs come from the smallest groups, so outliers are settled first
+        groups_met = (members.groupBy("bucket", slot.alias("slot"), "component")
+                      .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub")))
+        hubs = stored(groups_met.groupBy("bucket", "slot").agg(F.min(F.struct("n", "hub", "component")).alias("h"))
+                      .select("bucket", "h.hub", F.col("h.component").alias("hub_component")), "hubs")
+        pairs = (members.join(hubs, "bucket").filter("component != hub_component")
                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        sides = (pairs.join(texts.select(F.col("row_id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("row_id").alias("b"), F.col("text").alias("text_b")), "b"))
-        found = stored(sides.select("a", "b", "text_a", "text_b")
-                       .mapInArrow(_similar(similarity), "a long, b long"), "similar")
+        sides = pairs
+        for side in ("a", "b"):
+            sides = sides.join(texts.select(F.col("row_id").alias(side), F.col("text").alias(f"text_{side}"),
+                                            F.col("signature").alias(f"signature_{side}")), side)
+        found = stored(sides.mapInArrow(_similar(similarity), "a long, b long"), "similar")
         if groups is None:
-            groups = components(found)
+            groups = stored(components(found), "groups")
         elif not found.isEmpty():
             known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            groups = components(known.unionByName(found))
-        rest = (met.filter(~small).filter("node != hub").select("bucket", "node").join(groups, "node", "left")
-                .select("bucket", "node", F.coalesce("component", "node").alias("component")))
-        mixed = (rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                 .filter("x != y").select("bucket"))
-        members = stored(rest.join(mixed, "bucket", "left_semi"), "bucket-members")
+            groups = stored(components(known.unionByName(found)), "groups")
+        rest = (members.filter(F.col("size").isNull() | (F.col("size") > most)).select("bucket", "node")
+                .join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+                .join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")))
+        rest = stored(rest, "unsettled")
+        mixed = (rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("x"),
+                                            F.max("component").alias("y"))
+                 .filter("x != y").select("bucket", "size"))
+        members = stored(rest.join(mixed, "bucket"), "bucket-members")
+        most *= MORE_HUBS
     return groups
 
 
@@ -200,8 +213,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"),
                               whole_text(text_col).alias("text"))
-                  .mapInArrow(_sign, f"row_id long, doc_id {id_type}, text string, bag binary, bands array<long>"),
-                  "signatures")
+                  .mapInArrow(_sign, f"row_id long, doc_id {id_type}, text string, bag binary, signature binary, "
+                                     "bands array<long>"), "signatures")
     bags = rows.filter("bag IS NOT NULL")
     classes = stored(bags.groupBy("bag").agg(F.min("row_id").alias("node")), "classes")
     entries = (bags.select("row_id", "bands").join(classes.select(F.col("node").alias("row_id")), "row_id", "left_semi")
@@ -210,7 +223,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entries = stored(entries, "band-entries")
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     entries = stored(entries.join(shared, "bucket", "left_semi"), "buckets")
-    texts = stored(rows.select("row_id", "text").join(
+    texts = stored(rows.select("row_id", "text", "signature").join(
         entries.select(F.col("node").alias("row_id")).distinct().hint("shuffle_hash"), "row_id", "left_semi"),
         "candidate-texts")
     groups = _linked(entries, texts, similarity)
