@@ -37,3 +37,17 @@ def test_equals_brute_force(spark, monkeypatch):
            for r in near_duplicate_vectors(table.selectExpr("*", "1 AS unit")).collect()}
     assert got == dict(brute_force([tuple(r) for r in table.collect()], 0.98))
     assert near_duplicate_vectors(table.limit(0)).collect() == []
+
+
+def test_pairs_beside_a_large_group_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 40)
+    rng = np.random.default_rng(5)
+    middle = 4 * np.eye(32)[0]
+    vectors = [middle + 0.01 * rng.standard_normal(32) for _ in range(400)]
+    for _ in range(200):
+        one = middle + 0.5 * rng.standard_normal(32)
+        vectors += [one, one + 0.02 * rng.standard_normal(32)]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(table).collect()}
+    assert got == dict(brute_force(rows, 0.98))

@@ -1,25 +1,26 @@
 """Near-duplicate vectors by NN-descent.
 
 Every vector keeps a short list of close neighbours. The lists start from random
-hyperplanes: vectors on the same side of all of them are compared in blocks.
-Then neighbours of neighbours are compared, round after round, until that finds
-no new link. Vectors whose lists are full of links are saturated: more links may
-exist than the list can hold. Their lists are enlarged to the whole group they
-are connected with, which is compared in tiles. Only counts leave a tile, so a
-large group costs time but neither memory nor rows.
-
-In the end a sample of vectors is compared with all others. If too many of its
+hyperplanes: all vectors on the same side of all of them are compared, large
+buckets tile by tile. Then neighbours of neighbours are compared, round after
+round, until no list gains a closer neighbour. Vectors may have more links than a
+list can hold. So links are counted over the whole group a vector is connected
+with, again in tiles. Only counts leave a tile, so a large group costs time but
+neither memory nor rows.
+
+In the end a sample of vectors is compared with all others. If too many of their
 links are missing, more hyperplanes are drawn.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.common import stored
@@ -29,7 +30,7 @@ SIMILARITY = 0.98
 NEIGHBOURS = 8
 BLOCK = 512
 MISSED = 1e-4       # chance that no set of hyperplanes keeps a linked pair together
-AUDITED = 200       # vectors of the audit, compared with all others
+AUDITED = 2000      # vectors of the audit, compared with all others
 LEAST_RECALL = 0.99
 
 
@@ -66,23 +67,34 @@ def _local_groups(linked: np.ndarray) -> np.ndarray:
         group = least
 
 
-def _compare(similarity: float, floor: float) -> Callable[[pa.Table], pa.Table]:
-    """Compare the members of a block: links that connect them, and for each
-    member its closest neighbours of similarity ``floor`` or more."""
+def _near(ids: np.ndarray, x: np.ndarray, similarity: float, floor: float) -> list[np.ndarray]:
+    """Compare vectors with each other: links that connect them, and for each
+    its closest neighbours of similarity ``floor`` or more."""
+    cos = x @ x.T
+    np.fill_diagonal(cos, -2)
+    group = _local_groups(cos >= similarity)
+    joined = np.flatnonzero(group != np.arange(len(ids)))
+    k = min(NEIGHBOURS, len(ids) - 1)
+    # equally close ones are picked at random, or all copies would name the same few
+    mixed = np.random.default_rng(len(ids)).random(cos.shape) * 1e-10 - cos
+    best = np.argpartition(mixed, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), int)
+    near = np.take_along_axis(cos, best, 1)
+    row, column = np.nonzero(near >= floor)
+    return [np.concatenate([ids[joined], ids[row]]), np.concatenate([ids[group[joined]], ids[best[row, column]]]),
+            np.concatenate([np.full(len(joined), np.nan), near[row, column]])]
+
+
+def _compare(similarity: float, floor: float, by: tuple[str, ...] = ()) -> Callable[[pa.Table], pa.Table]:
+    """Compare the rows of a table that agree in the numbers ``by``."""
     def block(table: pa.Table) -> pa.Table:
-        ids, x = table["row_id"].to_numpy(), _matrix(table["unit"])
-        cos = x @ x.T
-        np.fill_diagonal(cos, -2)
-        group = _local_groups(cos >= similarity)
-        joined = np.flatnonzero(group != np.arange(len(ids)))
-        k = min(NEIGHBOURS, len(ids) - 1)
-        best = np.argpartition(-cos, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), int)
-        near = np.take_along_axis(cos, best, 1)
-        row, column = np.nonzero(near >= floor)
-        return pa.table({
-            "a": np.concatenate([ids[joined], ids[row]]),
-            "b": np.concatenate([ids[group[joined]], ids[best[row, column]]]),
-            "cosine": np.concatenate([np.full(len(joined), np.nan), near[row, column]])})
+        ids, x, cuts = table["row_id"].to_numpy(), _matrix(table["unit"]), [0, len(table)]
+        if by:
+            keys = np.array([table[c].to_numpy() for c in by])
+            order = np.lexsort(keys)
+            ids, x, keys = ids[order], x[order], keys[:, order]
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1), len(ids)]
+        found = [_near(ids[a:b], x[a:b], similarity, floor) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return pa.table([np.concatenate(c) for c in zip(*found, strict=True)], ["a", "b", "cosine"])
     return block
 
 
@@ -90,10 +102,16 @@ _FOUND = "a long, b long, cosine double"  # cosine NaN: connected, by way of oth
 
 
 def _blocks(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Add a part number that keeps the groups of ``by`` below about ``BLOCK`` rows."""
-    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return (rows.join(sizes, by)
-            .withColumn("part", F.pmod(F.xxhash64("row_id", *by), F.ceil(F.col("n") / BLOCK)).cast("int")).drop("n"))
+    """Add a part number. Any two rows of a group of ``by`` meet in a part: a group
+    of more than ``BLOCK`` rows is cut into tiles, with a part for every two."""
+    sizes = (rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+             .select(*by, F.ceil(F.col("n") / BLOCK).alias("tiles")))
+    tiled = rows.join(sizes, by).withColumn("tile", F.pmod(F.xxhash64("row_id", *by), "tiles"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1),
+                      lambda t: (t != F.col("tile")) | (F.col("tiles") == 1))
+    return (tiled.withColumn("other", F.explode(others))
+            .withColumn("part", F.least("tile", "other") * F.col("tiles") + F.greatest("tile", "other"))
+            .drop("tiles", "tile", "other"))
 
 
 def _planes(first: int, tables: int, bits: int):
@@ -115,15 +133,23 @@ def _planes(first: int, tables: int, bits: int):
     return sides
 
 
-def _refine(vectors: DataFrame, found: DataFrame, similarity: float, floor: float) -> DataFrame:
+def _closest(found: DataFrame) -> DataFrame:
+    """The list of each vector: its ``NEIGHBOURS`` closest among those found."""
+    near = (found.filter(~F.isnan("cosine")).groupBy("a", "b")
+            .agg(F.max(F.round("cosine", 9)).alias("cosine")))
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), F.xxhash64("a", "b")))
+    return near.withColumn("rank", rank).filter(F.col("rank") <= NEIGHBOURS).drop("rank")
+
+
+def _refine(vectors: DataFrame, lists: DataFrame, tasks: int, similarity: float, floor: float) -> DataFrame:
     """Compare the neighbours of each vector with each other."""
-    near = found.filter(~F.isnan("cosine")).groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    both = near.select("a", "b").unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    around = both.unionByName(near.select("a", F.col("a").alias("b"))).distinct()
+    both = lists.select("a", "b").unionByName(lists.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    around = both.unionByName(lists.select("a", F.col("a").alias("b"))).distinct()
     rows = around.select(F.col("a").alias("centre"), F.col("b").alias("row_id")).join(
         vectors.select("row_id", "unit"), "row_id")
-    return (_blocks(rows, ["centre"]).groupBy("centre", "part")
-            .applyInArrow(_compare(similarity, floor), _FOUND))
+    home = F.pmod(F.xxhash64("centre", "part"), F.lit(tasks))
+    return (_blocks(rows, ["centre"]).groupBy(home.alias("home"), F.length("unit").alias("size"))
+            .applyInArrow(_compare(similarity, floor, ("centre", "part")), _FOUND))
 
 
 def _tile_counts(similarity: float):
@@ -154,35 +180,46 @@ def _count_links(vectors: DataFrame, groups: DataFrame, similarity: float) -> Da
     shared = [home.alias("home"), (F.col("tiles") > 1).alias("large"), "component", "row_id", "unit"]
     mine = members.select(*shared, F.col("tile").alias("i"), other.alias("j"), F.lit(True).alias("mine"))
     theirs = members.select(*shared, other.alias("i"), F.col("tile").alias("j"), F.lit(False).alias("mine"))
-    return (mine.unionByName(theirs).groupBy("home", "large", "i", "j")
+    return (mine.unionByName(theirs).groupBy("home", "large", "i", "j", F.length("unit").alias("size"))
             .applyInArrow(_tile_counts(similarity), "row_id long, n long")
             .groupBy("row_id").agg(F.sum("n").alias("n_links")))
 
 
-def _recall(vectors: DataFrame, counts: DataFrame, similarity: float) -> float:
-    """Share of the links of ``AUDITED`` vectors, chosen by hash, that were found."""
-    asked = (vectors.orderBy(F.xxhash64("row_id")).limit(AUDITED)
-             .join(counts, "row_id", "left").select("row_id", "label", "unit", "n_links").collect())
+def _recall(vectors: DataFrame, groups: DataFrame, counts: DataFrame, similarity: float) -> float:
+    """Share of its links that was found for a vector, on average over those of
+    ``AUDITED`` vectors that have links. At most one is taken from each group, so
+    that a large group cannot hide what is missing elsewhere."""
+    group = F.coalesce("component", "row_id")
+    sample = (vectors.select("row_id").join(groups.withColumnRenamed("node", "row_id"), "row_id", "left")
+              .groupBy(group.alias("group")).agg(F.min_by("row_id", F.xxhash64("row_id")).alias("row_id"))
+              .orderBy(F.xxhash64("row_id")).limit(AUDITED).select("row_id"))
+    asked = (vectors.join(F.broadcast(sample), "row_id").join(counts, "row_id", "left")
+             .select("row_id", "label", "unit", "n_links").collect())
     queries: dict[tuple, list] = {}
     for r in asked:
         queries.setdefault((r["label"], len(r["unit"])), []).append((r["row_id"], bytes(r["unit"])))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter = Counter()
         for batch in batches:
-            total, units = 0, batch["unit"].to_pylist()
-            keys = list(zip(batch["label"].to_pylist(), map(len, units), strict=True))
+            units = batch["unit"].to_pylist()
+            at: dict[tuple, list[int]] = {}
+            for i, key in enumerate(zip(batch["label"].to_pylist(), map(len, units), strict=True)):
+                at.setdefault(key, []).append(i)
             ids = batch["row_id"].to_numpy()
-            for key, own in queries.items():
-                at = [i for i, k in enumerate(keys) if k == key]
-                if at:
-                    x = np.frombuffer(b"".join(units[i] for i in at)).reshape(len(at), -1)
-                    q = np.frombuffer(b"".join(u for _, u in own)).reshape(len(own), -1)
-                    same = np.array([i for i, _ in own])[:, None] == ids[at][None, :]
-                    total += int(((q @ x.T >= similarity) & ~same).sum())
-            yield pa.RecordBatch.from_pydict({"n": np.array([total])})
+            for key in at.keys() & queries.keys():
+                own = np.array([i for i, _ in queries[key]])
+                x = np.frombuffer(b"".join(units[i] for i in at[key])).reshape(len(at[key]), -1)
+                q = np.frombuffer(b"".join(u for _, u in queries[key])).reshape(len(own), -1)
+                links = (q @ x.T >= similarity) & (own[:, None] != ids[at[key]][None, :])
+                total.update(dict(zip(own.tolist(), links.sum(1).tolist(), strict=True)))
+        yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int64()), pa.array(total.values(), pa.int64())],
+                                         ["row_id", "n"])
 
-    there = vectors.select("row_id", "label", "unit").mapInArrow(search, "n long").agg(F.sum("n")).first()[0] or 0
-    return sum(r["n_links"] or 0 for r in asked) / there if there else 1.0
+    there = {r["row_id"]: r["n"] for r in vectors.select("row_id", "label", "unit")
+             .mapInArrow(search, "row_id long, n long").groupBy("row_id").agg(F.sum("n").alias("n")).collect()}
+    shares = [min(1.0, (r["n_links"] or 0) / there[r["row_id"]]) for r in asked if there.get(r["row_id"])]
+    return sum(shares) / len(shares) if shares else 1.0
 
 
 def near_duplicate_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -199,29 +236,30 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: float = SIMILARITY
                   .mapInArrow(_unit_vectors, f"row_id long, vec_id {id_type}, label {label_type}, unit binary"), "vectors")
     vectors = rows.filter("label IS NOT NULL AND unit IS NOT NULL").select("row_id", "label", "unit")
     floor = 2 * similarity**2 - 1  # two links in a row cannot lead further away than this
-    bits = max(1, math.ceil(math.log2(max(2, vectors.count()) / BLOCK)))
+    size = vectors.count()
+    bits = max(1, math.ceil(math.log2(max(2, size) / BLOCK)))
     together = (1 - math.acos(similarity) / math.pi) ** bits
     tables = math.ceil(math.log(MISSED) / math.log(1 - together))
-    found, drawn = None, 0
+    lists, links, drawn, closeness = None, None, 0, None
     while True:
         sides = vectors.mapInArrow(_planes(drawn, tables, bits), f"row_id long, label {label_type}, plane_set int, "
                                                                  "side long, size int, unit binary")
         by = ["label", "plane_set", "side", "size"]
-        start = stored(_blocks(sides, by).groupBy(*by, "part").applyInArrow(_compare(similarity, floor), _FOUND), "neighbours")
-        found = start if found is None else found.unionByName(start)
+        found = stored(_blocks(sides, by).groupBy(*by, "part").applyInArrow(_compare(similarity, floor), _FOUND), "neighbours")
         drawn += tables
-        groups, number = None, -1
         while True:
-            links = found.filter(F.isnan("cosine") | (F.col("cosine") >= similarity)).select("a", "b")
-            groups = stored(components(links), "vector-groups")
-            # fewer groups of more vectors: a refinement has connected something
-            now = groups.agg(F.countDistinct("component") - F.count(F.lit(1))).first()[0]
-            if now == number:
+            new = found.filter(F.isnan("cosine") | (F.col("cosine") >= similarity)).select("a", "b")
+            links = new if links is None else links.unionByName(new)
+            lists = stored(_closest(found if lists is None else found.unionByName(lists)), "neighbour-lists")
+            # grows with every neighbour that is added or replaced by a closer one
+            now = lists.agg(F.sum(((F.col("cosine") + 2) * 10**9).cast("decimal(28,0)"))).first()[0]
+            if now == closeness:
                 break
-            number = now
-            found = found.unionByName(stored(_refine(vectors, found, similarity, floor), "neighbours"))
+            closeness = now
+            found = stored(_refine(vectors, lists, size // BLOCK + 1, similarity, floor), "neighbours")
+        groups = stored(components(links), "vector-groups")
         counts = stored(_count_links(vectors, groups, similarity), "link-counts")
-        if _recall(vectors, counts, similarity) >= LEAST_RECALL:
+        if _recall(vectors, groups, counts, similarity) >= LEAST_RECALL:
             break
     placed = (rows.select("row_id", "vec_id").join(groups.withColumnRenamed("node", "row_id"), "row_id", "left")
               .join(counts, "row_id", "left")
