@@ -46,3 +46,16 @@ def test_context_finds_unseen_identifiers(spark):
     assert clean[0] == clean[60] == clean[65] == "please call me <phone> today"
     assert clean[62] is None and clean[61] == texts[61] and len(clean) == len(texts)
     assert find_personal_data(docs.limit(0)).collect() == [] == mask_personal_data(docs.limit(0)).collect()
+
+
+def test_context_finds_whole_identifiers(spark):
+    texts = [f"please call me +1 555 {i:03d} {7 * i:04d} today" for i in range(100, 160)]
+    texts += [f"now write to user{i}@example.org today" for i in range(60)]
+    numbers = ["555 123 4567", "(555) 123-4567", "12-34-56", "555.123 4567", "AB12 CD34", "7" * 70]
+    texts += [f"please call me {n} today" for n in numbers]
+    texts += [f"now write to {a} today" for a in ("jane at example dot org", "jane dot doe (at) example [dot] org")]
+    texts += ["please call me 5551234 10.0.0.1", "please call me 5551234. 20 people came"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()][120:]
+    assert clean == ["please call me <phone> today"] * 6 + ["now write to <email> today"] * 2 + [
+        "please call me <phone> <ip>", "please call me <phone>. 20 people came"]

@@ -6,7 +6,9 @@ lexical patterns; each pattern is scored by how many of the distinct
 identifiers it surrounds are known, each unknown identifier by the patterns it
 appears in, and both scores are refined in turn over the whole corpus. Where a
 pattern ends up trustworthy, the unknown identifiers in it are reported as well,
-under the kind of the seeds that taught it.
+under the kind of the seeds that taught it. Unknown identifiers are words with
+digits, groups of them ("555 123 4567") and addresses spelled out ("jane at
+example dot org"); other words without digits are never reported.
 """
 
 from __future__ import annotations
@@ -33,11 +35,12 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_DIGITS = re.compile(r"[0-9]{3,}")
 _WORD = re.compile(r"\w+|[^\w\s]")
-_ID_CHARS = re.compile(r"[\w@.+/-]*")
-_ID_CHARS_BEFORE = re.compile(r"[\w@.+/-]*\Z")
-MAX_IDENTIFIER = 64
+_WITH_DIGIT = r"(?:[A-Za-z_@.+/-]|[^\W0-9])*+[0-9][\w@.+/-]*+"
+_IDENTIFIER = re.compile(r"(?<![\w@.+/-])(?:[(\[](?=[0-9]++[)\]][\x20-]?[0-9]))?+" + _WITH_DIGIT
+                         + r"(?:(?<![./])[\x20()\[\]-]{1,3}+" + _WITH_DIGIT + ")*+")
+_AT, _DOT = (rf"(?:\x20?[(\[]{w}[)\]]\x20?|\x20{w}\x20)" for w in ("at", "dot"))
+_SPELLED = re.compile(rf"(?<![\w.+-])[\w.+-]++(?:{_DOT}[\w.+-]++)*+{_AT}[\w-]++(?:{_DOT}[\w-]++)++", re.IGNORECASE)
 _CONTEXT_CHARS = 48
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
@@ -89,19 +92,24 @@ def base_spans(text: str) -> list[Span]:
 
 
 def _identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Tokens with three digits or more in a row outside the known spans."""
-    after, k = 0, 0
-    for m in _DIGITS.finditer(text):
-        if m.start() < after:
-            continue
-        start = _ID_CHARS_BEFORE.search(text, max(after, m.start() - MAX_IDENTIFIER), m.start()).start()
-        end = _ID_CHARS.match(text, m.end(), m.end() + MAX_IDENTIFIER).end()
-        end -= len(text[start:end]) - len(text[start:end].rstrip("./-"))
-        after = max(end, m.end())
-        while k < len(known) and known[k][2] <= start:
-            k += 1
-        if end - start <= MAX_IDENTIFIER and not any(s < end and start < e for s, _, e in known[k:k + 8]):
-            yield start, end
+    """What may be an identifier outside the known spans: addresses spelled out,
+    and words with digits, together with the words with digits next to them."""
+    taken = [(start, end) for start, _, end in known]
+    for form in (_SPELLED, _IDENTIFIER) if "dot" in text.lower() else (_IDENTIFIER,):
+        found, at = [], 0
+        for start, end in [*sorted(taken), (len(text), len(text))]:
+            if at < start:
+                # what runs into a known span is a part of it
+                found += [(m.start(), m.start() + len(m[0].rstrip("./-"))) for m in form.finditer(text, at, start)
+                          if m.end() < start or start == len(text)]
+            at = max(at, end)
+        yield from found
+        taken += found
+
+
+def _value(found: str) -> str:
+    """Tells identifiers apart; long ones by a digest."""
+    return found if len(found) <= 64 else hashlib.sha256(found.encode()).hexdigest()
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
@@ -130,7 +138,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written.append(_written(spans))
             digests.append(hashlib.sha256(written[-1].encode()).hexdigest())
             found = [*((s, e, k) for s, k, e in spans), *((s, e, None) for s, e in _identifiers(text, spans))]
-            marks.append([{"start": s, "end": e, "kind": k, "value": text[s:e], "patterns": _patterns(text, s, e)}
+            marks.append([{"start": s, "end": e, "kind": k, "value": _value(text[s:e]), "patterns": _patterns(text, s, e)}
                           for s, e, k in found])
         yield pa.RecordBatch.from_arrays(
             [batch["row_id"], batch["doc_id"], *(pa.array(c, pa.int64()) for c in counts),
