@@ -39,6 +39,22 @@ def test_rewritten_history_is_reported():
     assert [renderer.add("assistant", t)[3] for t in ("a", "thought|b", "c")] == [False, False, True]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    def strict(turns):
+        assert all(r == ("user", "assistant")[i % 2] for i, (r, _) in enumerate(turns[1:]))
+        return "".join(f"[{t}|{turns[0][1]}]" for _, t in turns[1:])
+
+    def forgetful(turns):
+        return "".join("-" if i < len(turns) - 30 else t for i, (_, t) in enumerate(turns))
+
+    said = [("system", "be kind"), *((("user", "assistant")[i % 2], f"t{i}") for i in range(40))]
+    turns = spark.createDataFrame([(1, i, *t) for i, t in enumerate(said)], "conv_id long, turn int, role string, text string")
+    rows = format_conversations(turns, strict).orderBy("position").collect()
+    assert "".join(r.formatted for r in rows) == strict(said) and not any(r.rewrites for r in rows)
+    renderer = IncrementalRenderer(forgetful)
+    assert [renderer.add(*t)[3] for t in said] == [False] * 30 + [True] * 11
+
+
 def test_read_back_equals_the_turns(spark):
     rows = [(1, 2, "assistant", "b: </turn>"), (1, 1, "user", None), (1, 2, "assistant", "b: </turn>"),
             (2, None, None, "x" * 100_000), (None, 1, "assistant", "n"), (3, 1, "system", "")]

@@ -6,8 +6,10 @@ conversation are rendered and each output is compared with the one before: what
 was appended is the new turn. A template that changes what it wrote earlier
 shows itself, because the earlier output is then no longer a prefix.
 
-Turns stream through a task in order, with a window of the latest ones as the
-rendered prefix, so a conversation of any length needs little memory.
+Turns stream through a task in order. A template sees all turns up to the
+present one, because any of them may matter to it. Only where a template treats
+each turn by itself is a window of the latest turns enough; then a conversation of
+any length needs little memory and time.
 """
 
 from __future__ import annotations
@@ -71,17 +73,19 @@ class IncrementalRenderer:
 
     ``add`` returns what the template appended for the turn, where the turn's
     text lies in that, and whether the template rewrote earlier output (then
-    what it wrote after the last place that stayed as it was). ``window`` is how
-    many earlier turns the template sees at least.
+    what it wrote after the last place that stayed as it was). The template sees
+    all earlier turns. For a template that treats each turn by itself, ``window``
+    may say how many of them are enough; the library's own template needs few.
     """
 
-    def __init__(self, template: Template, window: int = 8):
-        self.template, self.window = template, window
+    def __init__(self, template: Template, window: int | None = None):
+        self.template = template
+        self.window = 8 if window is None and template is marked_turns else window
         self.turns: list[Turn] = []
         self.output = template([])
 
     def add(self, role: str, text: str) -> tuple[str, int, int, bool]:
-        if len(self.turns) >= 2 * self.window:
+        if self.window is not None and len(self.turns) >= 2 * self.window:
             self.turns = self.turns[-self.window:]
             self.output = self.template(self.turns)
         before, base = self.output, self.turns
@@ -96,7 +100,7 @@ class IncrementalRenderer:
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns,
                          trained_roles: tuple[str, ...] = ("assistant",),
-                         window: int = 8) -> DataFrame:
+                         window: int | None = None) -> DataFrame:
     """One row per turn, in order within its partition: conv_id, position,
     formatted, mask_start, mask_end, rewrites.
 
@@ -105,7 +109,8 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns,
     ordered by turn, role and text, null turns first; repeated rows are repeated
     turns. A null text or role is empty, and rows with a null conv_id form one
     conversation. ``rewrites`` is true where the template changed its earlier
-    output, so its masks do not hold for the conversation as a whole.
+    output, so its masks do not hold for the conversation as a whole. Give a
+    ``window`` only for templates that treat each turn by itself.
     """
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, position, renderer = object(), 0, None
