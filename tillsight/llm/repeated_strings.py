@@ -1,11 +1,10 @@
-"""Exact removal of repeated byte strings by distributed prefix doubling.
+"""Exact removal of repeated byte strings by counting their hashes.
 
 A byte goes if a string of ``length`` bytes that covers it also starts anywhere
-else. Sorting all suffixes of a corpus settles that, and prefix doubling sorts
-them by ranks of growing prefixes, dropping each suffix as soon as it is unique.
-To rank a few positions instead of all of them, every window of ``length``
-bytes is represented by an anchor: the position in it with the smallest rolling
-hash. Equal windows have equal anchors at equal places, so
+else. Windows of ``length`` bytes are hashed and counted, but not all of them:
+strings of a few fixed lengths are counted first, and whatever holds a unique one
+drops out. Every window is represented by an anchor: the position in it with the
+smallest rolling hash. Equal windows have equal anchors at equal places, so
 
 1. positions get the rank of their first ``ANCHOR`` bytes; windows whose anchor
    is unique are unique and drop out;
