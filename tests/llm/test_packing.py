@@ -43,6 +43,18 @@ def test_plan_holds_every_piece_and_is_nearly_full(many):
     assert plan_sequences({}, 64) == []
 
 
+def test_plan_is_nearly_full_without_short_pieces():
+    rng = random.Random(1)
+    histogram, placed = Counter(rng.randint(300, 1500) for _ in range(100_000)), Counter()
+    plan = plan_sequences(histogram)
+    for lengths, n in plan:
+        assert sum(lengths) <= 2048
+        for length in lengths:
+            placed[length] += n
+    assert placed == histogram
+    assert sum(n for _, n in plan) <= sum(n * k for n, k in histogram.items()) / 2048 * 1.003
+
+
 def test_sequences_hold_the_documents(spark, file):
     rng = random.Random(1)
     texts = [" ".join(["cat", "dog", "bird"][rng.randrange(3)] for _ in range(rng.randint(0, 90))) for _ in range(150)]

@@ -5,9 +5,10 @@ that histogram has at most ``capacity`` rows however large the corpus is. On it
 the configuration linear program is solved: a configuration is a set of lengths
 that fit into one sequence, and every length must be covered as often as it
 occurs. Multiplicative weights raise the value of lengths that are still
-uncovered, and a knapsack dynamic program prices the best configuration at
-those values. The fractional solution is rounded down to whole sequences, and
-the pieces left over go where they fit best.
+uncovered, and a knapsack dynamic program finds the best configurations at those
+values. They are used in whole sequences, and the few pieces left over go where
+they fit best. Where there are many short pieces, best fit alone may need fewer
+sequences; then its plan is taken.
 
 The pieces themselves never move for this: each knows its rank among those of
 its length, and the rank says which sequence it belongs to.
@@ -125,48 +126,59 @@ def token_pieces(docs: DataFrame, file: str, capacity: int = CAPACITY, id_col: s
                              "part int, place long"))
 
 
-def _best_configuration(values: np.ndarray, capacity: int) -> Counter:
-    """The lengths worth most together among those that fit: an unbounded
-    knapsack, where ``values[i]`` is the value of length i."""
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    backwards = best[::-1]
+def _best_fillings(values: np.ndarray, capacity: int) -> list[int]:
+    """For each room, the last length of the filling worth most (0: leave one
+    place empty): an unbounded knapsack, where ``values[i]`` is the value of
+    length i. Among equals the longest length wins."""
+    best, last = np.zeros(capacity + 1), [0] * (capacity + 1)
     for room in range(1, capacity + 1):
-        # best value with each length l from 1 to room placed last
-        total = values[1:room + 1] + backwards[capacity - room + 1:]
+        # best value with each length from room down to 1 placed last
+        total = values[room:0:-1] + best[:room]
         pick = int(total.argmax())
-        best[room], last[room] = total[pick], pick + 1
-        if best[room - 1] >= best[room]:
-            best[room], last[room] = best[room - 1], 0
-    chosen, room = Counter(), capacity
-    while room > 0:
-        if last[room]:
-            chosen[int(last[room])] += 1
-        room -= int(last[room]) or 1
-    return chosen
-
-
-def fractional_cover(counts: np.ndarray, rounds: int, rate: float = 4.0) -> dict[tuple, float]:
-    """How often to use each configuration so that every length is covered,
-    close to the optimum of the configuration linear program.
-
-    Each round uses the configuration that is worth most as often as its
-    scarcest length allows, and lowers the value of what it covers.
+        if total[pick] > best[room - 1]:
+            best[room], last[room] = total[pick], room - pick
+        else:
+            best[room] = best[room - 1]
+    return last
+
+
+def cover(counts: np.ndarray, rounds: int, rate: float = 1.0) -> dict[tuple, int]:
+    """How often to use each configuration so that the lengths are covered, close
+    to the optimum of the configuration linear program.
+
+    Each round prices the lengths anew, the higher the less of them is covered.
+    Every length that is not covered yet, longest first, then gets the filling
+    worth most beside it, for an eighth of the pieces that this can take; after
+    ``rounds`` rounds, for all of them. It ends when no configuration can be had
+    whole any more: few pieces are left then.
     """
     capacity = len(counts) - 1
-    needed = counts > 0
-    covered, used = np.zeros(capacity + 1), defaultdict(float)
-    for _ in range(rounds):
-        weight = np.where(needed, np.exp(-rate * covered / np.maximum(counts, 1)), 0)
-        # the value of a piece is its length, more so where little of it is covered
-        chosen = _best_configuration(weight * np.arange(capacity + 1), capacity)
-        if not chosen:
+    lengths = np.arange(capacity + 1)
+    left, used, done = counts.astype(np.int64), defaultdict(int), 0
+    while left.any():
+        share = left / np.maximum(counts, 1)
+        # a piece is worth its length, more where little of it is covered; long
+        # pieces are worth more than short ones together, as they are harder to place
+        weight = np.where(left > 0, np.exp(rate * (share - 1)), 0)
+        last = _best_fillings(weight * lengths * (1 + lengths / (2 * capacity)), capacity)
+        progress = False
+        for length in np.flatnonzero(left)[::-1].tolist():
+            chosen, room = Counter([length]), capacity - length
+            while room > 0:
+                if last[room]:
+                    chosen[last[room]] += 1
+                room -= last[room] or 1
+            times = min(int(left[n]) // k for n, k in chosen.items())
+            if times:
+                times = times if done >= rounds else -(-times // 8)
+                for n, k in chosen.items():
+                    left[n] -= k * times
+                used[tuple(sorted(chosen.items(), reverse=True))] += times
+                progress = True
+        done += 1
+        if not progress:
             break
-        times = min(counts[n] / k for n, k in chosen.items()) / 2
-        for n, k in chosen.items():
-            covered[n] += k * times
-        used[tuple(sorted(chosen.items(), reverse=True))] += times
-    over = max(1.0, float((covered[needed] / counts[needed]).max(initial=0)))
-    return {c: x / over for c, x in used.items()}
+    return used
 
 
 def _best_fit(counts: np.ndarray, filled: list[tuple[tuple[int, ...], int]],
@@ -203,13 +215,12 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY,
     for length, n in histogram.items():
         counts[length] = n
     left, filled = counts.copy(), []
-    for chosen, times in sorted(fractional_cover(counts, rounds).items(), key=lambda x: -x[1]):
-        n = min(int(times), *(int(left[length] // k) for length, k in chosen))
-        if n:
-            filled.append((tuple(length for length, k in chosen for _ in range(k)), n))
-            for length, k in chosen:
-                left[length] -= k * n
-    return _best_fit(left, filled, capacity)
+    for chosen, n in cover(counts, rounds).items():
+        filled.append((tuple(length for length, k in chosen for _ in range(k)), n))
+        for length, k in chosen:
+            left[length] -= k * n
+    plans = _best_fit(left, filled, capacity), _best_fit(counts, [], capacity)
+    return min(plans, key=lambda plan: sum(n for _, n in plan))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
