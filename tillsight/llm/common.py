@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.session import scratch_path
 
+#: Text that a worker turns into Python objects at once.
+SLICE_BYTES = 4 << 20
+
 
 def whole_text(column: str) -> Column:
     """The text of a row, with null read as empty."""
@@ -23,6 +29,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(sizes: Sequence[int], most: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive slices of rows whose sizes add up to at most ``most``; a larger
+    row is a slice of its own. Bounds a worker's memory however long texts are."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if total + size > most and i > start:
+            yield slice(start, i)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield slice(start, len(sizes))
+
+
+def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of an Arrow batch in slices of at most ``most`` bytes of text."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_pylist()
+    for s in slices(sizes, most):
+        yield batch.slice(s.start, s.stop - s.start)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; ``folder`` defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

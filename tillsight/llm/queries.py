@@ -4,11 +4,14 @@ settings. Each function takes a session and the folder of Parquet tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.llm.bpe import decode_texts, encode_texts
 from tillsight.llm.chunk_dedup import remove_repeated_chunks
 from tillsight.llm.common import stored, tokenizer_file
+from tillsight.llm.decontamination import find_benchmark_text
 from tillsight.llm.exact_dedup import exact_duplicates
+from tillsight.llm.filter_audit import audit_filters, failed_filters
 from tillsight.llm.near_dedup import near_duplicates
 from tillsight.llm.packing import pack, token_pieces, with_checksums
 from tillsight.llm.personal_data import find_personal_data
@@ -82,3 +85,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label that point almost the same way."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold text of benchmark items, how much, and of which items."""
+    found = find_benchmark_text(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return audit_filters(failed_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
