@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -106,8 +107,9 @@ class WindowIndex:
         """For each document, given as words: which of its words are hit, and the
         ids of the items whose windows occur."""
         get = self.vocabulary.get
-        ids = np.array([i for d in docs for i in [*[get(w, -1) for w in d], -1]], np.int64)
         ends = np.cumsum([len(d) + 1 for d in docs])
+        numbers = chain.from_iterable(chain(map(get, d, repeat(-1)), (-1,)) for d in docs)
+        ids = np.fromiter(numbers, np.int64, ends[-1] if docs else 0)
         unknown = np.r_[0, np.cumsum(ids < 0)]
         change, seen = np.zeros(len(ids) + 1, np.int64), []
         for w in self.windows:
@@ -131,6 +133,8 @@ class WindowIndex:
 
 def _edges(hit: np.ndarray) -> list[int]:
     """First word and word after the last of every run of hit words, in order."""
+    if not hit.any():
+        return []
     return np.flatnonzero(np.diff(np.r_[False, hit, False].astype(np.int8))).tolist()
 
 
