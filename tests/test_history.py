@@ -41,7 +41,7 @@ def test_small_and_empty_feeds_are_segmented(spark):
     rows = [(i, str(i * i), float(i), f"{i * 10}.5") for i in range(4)] + [(9, "12\n", 1.0, "1")]
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     result = jobs.segment_stored_rows(spark.createDataFrame(rows, columns), warehouse)
-    assert result.rows_written == 4 and result.elbow is None
+    assert result.rows_written == 4 and [r.k for r in result.elbow.orderBy("k").collect()] == [1, 2, 3, 4]
     empty = jobs.segment_stored_rows(spark.createDataFrame([], columns), warehouse)
     assert empty.rows_written == 0 and empty.segments.count() == 0
 

@@ -3,14 +3,15 @@ Calinski-Harabasz, Davies-Bouldin and the silhouette.
 
 Per-cluster statistics are two aggregate passes: cluster means first, then
 distances to them, with the k-row mean table broadcast (k is the number of
-clusters of a fit, a small bound). The k-row finishing steps stay DataFrame
-operations.
+clusters of a fit, a small bound). The k rows are computed once; the scores made
+of them stay DataFrame operations.
 
 The silhouette (Rousseeuw, 1987) needs, for every point, the sum of plain
 Euclidean distances to every point of every cluster, which is quadratic work.
 Points are hashed into tiles of at most ``tile_rows`` rows; every (left tile,
 right tile) pair is one group, so each point is copied once per tile of the
-other side, never once per partner. A vectorised NumPy kernel computes the
+other side, never once per partner. Tiles are as large as a task's time allows, since
+copies shrink with their size. A vectorised NumPy kernel computes the
 block of distances of each group in memory and emits only one sum per (left
 point, right cluster); Spark sums those over tiles. No group holds more than
 two tiles, and no pair of points becomes a row.
@@ -32,10 +33,12 @@ from tillsight.operators import kernels
 # Kernels run on executors that may not have this package installed.
 cloudpickle.register_pickle_by_value(kernels)
 
-# Rows of one silhouette tile; a group holds two tiles and works through its
-# distance block in slices of ``_KERNEL_ROWS`` left rows.
-TILE_ROWS = 2048
-_KERNEL_ROWS = 256
+# Most rows of one silhouette tile. A group holds two tiles, a few megabytes, and
+# computes up to 4 billion distances, well under a minute's work.
+TILE_ROWS = 65_536
+# Smaller inputs are cut into this many tiles while each keeps 2048 rows, so that
+# their pairs still keep many tasks busy.
+_SPREAD_TILES, _SPREAD_ROWS = 8, 2048
 
 
 def cluster_means(labelled: DataFrame, features: Sequence[str] = FEATURES,
@@ -48,7 +51,8 @@ def cluster_means(labelled: DataFrame, features: Sequence[str] = FEATURES,
 def cluster_dispersion(labelled: DataFrame, features: Sequence[str] = FEATURES,
                        cluster_col: str = "cluster") -> DataFrame:
     """Per cluster: size, mean features, squared-error sum and mean distance
-    to the mean (the S of Davies-Bouldin)."""
+    to the mean (the S of Davies-Bouldin). Computed at once: every score made of
+    these k rows reuses them."""
     means = cluster_means(labelled, features, cluster_col)
     centre = means.select(cluster_col, *[F.col(c).alias(f"_c_{c}") for c in features])
     sq = None
@@ -60,9 +64,10 @@ def cluster_dispersion(labelled: DataFrame, features: Sequence[str] = FEATURES,
     spread = (labelled.join(F.broadcast(centre), cluster_col)
               .groupBy(cluster_col)
               .agg(F.sum(sq).alias("within_ss"), F.avg(F.sqrt(sq)).alias("mean_distance")))
-    return (means.join(spread, cluster_col)
+    rows = (means.join(spread, cluster_col)
             .select(F.col(cluster_col).cast("int").alias("cluster"), "size", *features,
                     "within_ss", "mean_distance"))
+    return labelled.sparkSession.createDataFrame(rows.collect(), rows.schema)
 
 
 def calinski_harabasz(dispersion: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -128,7 +133,7 @@ def davies_bouldin(dispersion: DataFrame, features: Sequence[str] = FEATURES) ->
 
 
 def _tile_count(rows: int, tile_rows: int) -> int:
-    return max(1, math.ceil(rows / tile_rows))
+    return max(1, math.ceil(rows / tile_rows), min(_SPREAD_TILES, rows // _SPREAD_ROWS))
 
 
 def silhouette_terms(labelled: DataFrame, features: Sequence[str] = FEATURES,
@@ -165,8 +170,7 @@ def silhouette_terms(labelled: DataFrame, features: Sequence[str] = FEATURES,
              .withColumn("bj", F.pmod(F.xxhash64("_rpid", F.lit(1)), F.lit(right_tiles)))
              .withColumn("bi", F.explode(F.sequence(F.lit(0), F.lit(left_tiles - 1)))))
     kernel = functools.partial(kernels.distance_sums, features=list(features),
-                               right_features=right_features, right_cluster="_rcluster",
-                               slice_rows=_KERNEL_ROWS)
+                               right_features=right_features, right_cluster="_rcluster")
     sums = (left.groupBy("bi", "bj").cogroup(right.groupBy("bi", "bj"))
             .applyInPandas(kernel, "_pid long, other int, total double")
             .groupBy("_pid", "other").agg(F.sum("total").alias("total")))

@@ -13,29 +13,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 
-_MASK53 = np.uint64((1 << 53) - 1)
-
-
-def _mix64(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a well-spread 64-bit hash of each value."""
-    z = x.astype(np.uint64, copy=True)
-    with np.errstate(over="ignore"):
-        z = z + np.uint64(0x9E3779B97F4A7C15)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-    return z
-
-
-def uniform(seed: int, step: int, row_ids: np.ndarray) -> np.ndarray:
-    """Uniform numbers in (0, 1], fixed by seed, step and row id and not by
-    how the rows are partitioned."""
-    with np.errstate(over="ignore"):
-        key = (np.uint64(seed & 0xFFFFFFFF) << np.uint64(32)) ^ np.uint64(step & 0xFFFFFFFF)
-        h = _mix64(_mix64(row_ids.astype(np.int64).view(np.uint64)) ^ _mix64(np.array([key]))[0])
-    return ((h & _MASK53).astype(np.float64) + 1.0) / float(1 << 53)
-
-
 def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """n x k squared Euclidean distances, summed feature by feature in order."""
     diff = x[:, None, :] - centres[None, :, :]
@@ -102,61 +79,68 @@ def lloyd_partials(batches: Iterator[pd.DataFrame], features: Sequence[str],
     yield frame.astype({"fit": "int32", "cluster": "int32", "n": "int64", "changed": "int64"})
 
 
-def seeding_schema(dims: int) -> str:
-    return "spec int, key double, " + ", ".join(f"p{j} double" for j in range(dims))
+def _plus_plus_centres(x: np.ndarray, weight: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ centres: each further one is drawn by weight times squared distance to
+    the nearest centre so far."""
+    chosen = [rng.choice(len(x), p=weight / weight.sum())]
+    nearest = ((x - x[chosen[0]]) ** 2).sum(axis=1)
+    while len(chosen) < k:
+        chance = weight * nearest
+        chosen.append(rng.choice(len(x), p=chance / chance.sum()))
+        nearest = np.minimum(nearest, ((x - x[chosen[-1]]) ** 2).sum(axis=1))
+    return x[chosen]
 
 
-def seeding_candidates(batches: Iterator[pd.DataFrame], features: Sequence[str],
-                       specs: Sequence[tuple[int, int, np.ndarray | None]],
-                       step: int) -> Iterator[pd.DataFrame]:
-    """One task's best k-means++ candidate for every pending start.
+def sample_fits(batches: Iterator[pd.DataFrame], sample: np.ndarray, steps: int = 300) -> Iterator[pd.DataFrame]:
+    """Weighted k-means of a sample (features, weight) for each row of fit, k and seed.
 
-    ``specs`` holds (spec index, seed, centres chosen so far or None). With
-    no centres yet the candidate is uniform; otherwise a point is drawn with
-    probability proportional to its squared distance to the chosen centres,
-    by taking the largest key log(u) / d2 (Efraimidis and Spirakis, 2006).
-    Points at distance 0 are never drawn.
+    Lloyd steps run until no point changes cluster; a cluster that loses all its points
+    is moved to the point farthest from its centre.
     """
-    dims = len(features)
-    best = {s: (-np.inf, None) for s, _, _ in specs}
+    x, weight = sample[:, :-1], sample[:, -1]
     for pdf in batches:
-        if pdf.empty:
-            continue
-        x = pdf[list(features)].to_numpy(dtype=np.float64)
-        ids = pdf["_pid"].to_numpy()
-        for s, seed, chosen in specs:
-            u = uniform(seed, step, ids)
-            if chosen is None:
-                key = np.log(u)
-            else:
-                d2 = squared_distances(x, chosen).min(axis=1)
-                with np.errstate(divide="ignore"):
-                    key = np.where(d2 > 0, np.log(u) / np.where(d2 > 0, d2, 1.0), -np.inf)
-            i = int(key.argmax())
-            if np.isfinite(key[i]) and key[i] > best[s][0]:
-                best[s] = (float(key[i]), x[i].tolist())
-    rows = [[s, k, *p] for s, (k, p) in best.items() if p is not None]
-    frame = pd.DataFrame(rows, columns=["spec", "key"] + [f"p{j}" for j in range(dims)])
-    yield frame.astype({"spec": "int32", "key": "float64"})
+        found = []
+        for k, seed in zip(pdf["k"], pdf["seed"]):
+            centres = _plus_plus_centres(x, weight, k, np.random.default_rng([seed, k]))
+            label = None
+            for _ in range(steps):
+                d2 = squared_distances(x, centres)
+                before, label = label, d2.argmin(axis=1)
+                if before is not None and (label == before).all():
+                    break
+                mass = np.bincount(label, weights=weight, minlength=k)
+                for j in range(x.shape[1]):
+                    total = np.bincount(label, weights=weight * x[:, j], minlength=k)
+                    centres[:, j] = np.where(mass > 0, total / np.where(mass > 0, mass, 1.0), centres[:, j])
+                for c in np.flatnonzero(mass == 0):
+                    centres[c] = x[d2.min(axis=1).argmax()]
+            found.append(centres.tolist())
+        yield pd.DataFrame({"fit": pdf["fit"], "centres": found})
 
 
 def distance_sums(left: pd.DataFrame, right: pd.DataFrame, features: Sequence[str],
                   right_features: Sequence[str], right_cluster: str,
-                  slice_rows: int = 256) -> pd.DataFrame:
+                  cells: int = 1 << 18) -> pd.DataFrame:
     """Sum of Euclidean distances from each left point to the right points of
-    each cluster, computed slice by slice with exact differences."""
+    each cluster. Exact differences, at most about ``cells`` at a time."""
     if left.empty or right.empty:
         return pd.DataFrame({"_pid": pd.Series(dtype="int64"),
                              "other": pd.Series(dtype="int32"),
                              "total": pd.Series(dtype="float64")})
+    right = right.sort_values(right_cluster, kind="stable")
     lx = left[list(features)].to_numpy(dtype=np.float64)
-    rx = right[list(right_features)].to_numpy(dtype=np.float64)
-    labels, inverse = np.unique(right[right_cluster].to_numpy(), return_inverse=True)
+    rx = right[list(right_features)].to_numpy(dtype=np.float64).T.copy()
+    labels, first = np.unique(right[right_cluster].to_numpy(), return_index=True)
     totals = np.empty((len(lx), len(labels)))
-    for start in range(0, len(lx), slice_rows):
-        dist = np.sqrt(squared_distances(lx[start:start + slice_rows], rx))
-        for j in range(len(labels)):
-            totals[start:start + len(dist), j] = dist[:, inverse == j].sum(axis=1)
+    rows = max(1, cells // len(right))
+    for start in range(0, len(lx), rows):
+        part = lx[start:start + rows]
+        square = np.zeros((len(part), len(right)))
+        for j in range(len(rx)):
+            diff = part[:, j, None] - rx[j]
+            diff *= diff
+            square += diff
+        totals[start:start + rows] = np.add.reduceat(np.sqrt(square, out=square), first, axis=1)
     return pd.DataFrame({
         "_pid": np.repeat(left["_pid"].to_numpy(), len(labels)).astype("int64"),
         "other": np.tile(labels, len(lx)).astype("int32"),

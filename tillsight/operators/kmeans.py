@@ -12,16 +12,18 @@ Two ways to start:
 
 * fixed start: the first k distinct points in a given order; then a fixed
   number of updates and a final assignment (deterministic, reproducible in SQL);
-* seeded start: k-means++ sampling (Arthur and Vassilvitskii, 2007), done as
-  weighted sampling with Efraimidis-Spirakis keys so that each new centre costs
-  one aggregate pass; then Lloyd steps until no point changes cluster.
+* seeded start: a bounded weighted sample that keeps outliers likely (a lightweight
+  coreset; Bachem, Lucic and Krause, 2018) is fitted first, one restart per task, with
+  k-means++ centres (Arthur and Vassilvitskii, 2007); then Lloyd steps over all points
+  until no point changes cluster. The sample only saves passes over the data.
 """
 
 from __future__ import annotations
 
 import functools
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight import FEATURES
-from tillsight.functions.scalars import nearest_centre
+from tillsight.functions.scalars import nearest_centre, squared_distance
 from tillsight.operators import kernels
 from tillsight.session import checkpointed
 
@@ -45,6 +47,14 @@ class KMeansInputError(ValueError):
     distinct points for the requested number of clusters."""
 
 
+class TooFewPointsError(KMeansInputError):
+    """Only ``distinct`` different points, fewer than the clusters asked for."""
+
+    def __init__(self, distinct: int, k: int):
+        super().__init__(f"{distinct} distinct points, fewer than the {k} clusters asked for")
+        self.distinct = distinct
+
+
 class UnconvergedWarning(UserWarning):
     """A fit used up its iterations while points still changed cluster."""
 
@@ -79,8 +89,6 @@ class _Fit:
     key: object
     centres: list[Centre]
     previous: list[Centre] | None = None
-    inertia: float | None = None
-    settling: bool = False
     done: bool = False
     iterations: int = 0
     stats: dict = field(default_factory=dict)
@@ -91,12 +99,12 @@ def prepare_points(df: DataFrame, features: Sequence[str] = FEATURES,
     """Points for clustering: the id, the features as doubles and a row id.
 
     The row id tells repeated rows apart (they stay separate points). The
-    result is checkpointed to the shared folder and cached, because every
-    Lloyd step rereads it. Raises ``KMeansInputError`` on an infinite feature.
+    result is checkpointed to the shared folder, because every Lloyd step
+    rereads it. Raises ``KMeansInputError`` on an infinite feature.
     """
     cols = [F.col(c).cast("double").alias(c) for c in features]
     points = df.select(F.col(id_col), *cols).withColumn("_pid", F.monotonically_increasing_id())
-    points = checkpointed(points).persist(StorageLevel.MEMORY_AND_DISK)
+    points = checkpointed(points)
     infinite = F.lit(False)
     for c in features:
         infinite = infinite | F.isnan(F.col(c)) | (F.abs(F.col(c)) == float("inf"))
@@ -110,6 +118,16 @@ def _point(features: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in features]
 
 
+@contextmanager
+def _cached(points: DataFrame) -> Iterator[DataFrame]:
+    """Points held in memory while a fit passes over them."""
+    held = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _lloyd_pass(points: DataFrame, fits: list[_Fit], features: Sequence[str]) -> None:
     """One pass: assign under each fit's centres and aggregate per cluster.
 
@@ -118,12 +136,11 @@ def _lloyd_pass(points: DataFrame, fits: list[_Fit], features: Sequence[str]) ->
     task closure, so nothing is recompiled when they move. Fills
     ``fit.stats[cluster] = (n, sums, sse, changed, (far_d, far_point))``
     where ``changed`` counts points whose cluster differs from the one under
-    the previous centres; they are compared only once a fit is settling, until
-    then every point counts as changed.
+    the previous centres; without previous centres every point counts.
     """
     dims = len(features)
     payload = [(np.asarray(f.centres, dtype=float),
-                np.asarray(f.previous, dtype=float) if f.settling and f.previous else None)
+                np.asarray(f.previous, dtype=float) if f.previous else None)
                for f in fits]
     kernel = functools.partial(kernels.lloyd_partials, features=list(features), fits=payload)
     partials = points.select(*features).mapInPandas(kernel, kernels.lloyd_schema(dims))
@@ -142,10 +159,6 @@ def _lloyd_pass(points: DataFrame, fits: list[_Fit], features: Sequence[str]) ->
             (r["far"]["far_d"], point))
 
 
-# A fit is settling once a step lowers its inertia by less than this share.
-SETTLING_SHARE = 0.01
-
-
 def _update(fit: _Fit, relocate_empty: bool) -> None:
     """Move each centre to the mean of its points; empty clusters keep their
     centre, or are moved to the farthest points when ``relocate_empty``."""
@@ -169,31 +182,30 @@ def _update(fit: _Fit, relocate_empty: bool) -> None:
 
 def _run(points: DataFrame, fits: list[_Fit], features: Sequence[str], max_updates: int,
          until_stable: bool, relocate_empty: bool) -> None:
+    """Lloyd steps. A fit is done once no point changed cluster: its centres are then
+    the means of their points, and the statistics of that pass are final."""
     for _ in range(max_updates):
         active = [f for f in fits if not f.done]
         if not active:
             break
         _lloyd_pass(points, active, features)
         for fit in active:
-            inertia = sum(s[2] for s in fit.stats.values())
-            fit.settling = fit.inertia is not None and fit.inertia - inertia <= SETTLING_SHARE * fit.inertia
-            fit.inertia = inertia
-            stable = (until_stable and fit.previous is not None
-                      and sum(s[3] for s in fit.stats.values()) == 0
-                      and all(s[0] > 0 for s in fit.stats.values())
-                      and len(fit.stats) == len(fit.centres))
-            _update(fit, relocate_empty)
-            if stable:
-                fit.done = True
+            fit.done = (until_stable and len(fit.stats) == len(fit.centres)
+                        and sum(s[3] for s in fit.stats.values()) == 0)
+            if not fit.done:
+                _update(fit, relocate_empty)
+            if not until_stable:
+                fit.previous = None
 
 
 def _finish(points: DataFrame, fits: list[_Fit], features: Sequence[str],
             order_feature: int) -> list[KMeansResult]:
-    """Final assignment at the last centres, then renumbering by the ordering
-    feature of the centres."""
-    for fit in fits:
-        fit.previous = None
-    _lloyd_pass(points, fits, features)
+    """Final assignment at the last centres for fits that need one, then renumbering
+    by the ordering feature of the centres."""
+    if moved := [f for f in fits if not f.done]:
+        for fit in moved:
+            fit.previous = None
+        _lloyd_pass(points, moved, features)
     results = []
     for fit in fits:
         k = len(fit.centres)
@@ -229,7 +241,7 @@ def first_distinct_points(points: DataFrame, k: int, order: Sequence[str],
         order = ["_first"]
     rows = points.orderBy(*order, *features).limit(k).select(*features).collect()
     if len(rows) < k:
-        raise KMeansInputError(f"{len(rows)} distinct points, fewer than the {k} clusters asked for")
+        raise TooFewPointsError(len(rows), k)
     return [[float(v) for v in r] for r in rows]
 
 
@@ -246,45 +258,55 @@ def fixed_start_kmeans(points: DataFrame, ks: Sequence[int], updates: int = 10,
     ties by start index.
     """
     kmax = max(ks)
-    starts = first_distinct_points(points, kmax, order, features, distinct_start)
-    fits = [_Fit(key=k, centres=[list(c) for c in starts[:k]]) for k in ks]
-    _run(points, fits, features, updates, until_stable=False, relocate_empty=False)
-    return dict(zip(ks, _finish(points, fits, features, order_feature)))
+    with _cached(points) as held:
+        starts = first_distinct_points(held, kmax, order, features, distinct_start)
+        fits = [_Fit(key=k, centres=[list(c) for c in starts[:k]]) for k in ks]
+        _run(held, fits, features, updates, until_stable=False, relocate_empty=False)
+        return dict(zip(ks, _finish(held, fits, features, order_feature)))
+
 
+# Expected size of the weighted sample on which seeded fits start.
+SAMPLE_POINTS = 20_000
 
-def kmeans_plus_plus_starts(points: DataFrame, specs: Sequence[tuple[int, int]],
-                            features: Sequence[str] = FEATURES) -> list[list[Centre]]:
-    """k-means++ start centres for every (k, seed) in ``specs``.
 
-    Each new centre is a point drawn with probability proportional to its
-    squared distance to the centres chosen so far. One pass draws the next
-    centre of every spec at once: each task proposes its point with the
-    largest key ``log(u) / d2`` (a weighted draw, Efraimidis and Spirakis,
-    2006) and ``max_by`` over the proposals keeps the overall largest.
+def weighted_sample(points: DataFrame, features: Sequence[str] = FEATURES, size: int = SAMPLE_POINTS,
+                    seed: int = 42) -> np.ndarray:
+    """About ``size`` points at most, as rows of features and weight.
+
+    Half of a point's chance is the same for all, half grows with its squared distance
+    to the mean, so points far out are hardly ever missed. The weight is one over the
+    chance: sums over the sample estimate sums over all points. Tables of up to half
+    the size are taken whole.
     """
-    dims = len(features)
-    starts: list[list[Centre]] = [[] for _ in specs]
-    kmax = max(k for k, _ in specs)
-    for step in range(kmax):
-        pending = [i for i, (k, _) in enumerate(specs) if len(starts[i]) < k]
-        if not pending:
-            break
-        payload = [(i, specs[i][1], np.asarray(starts[i], dtype=float) if starts[i] else None)
-                   for i in pending]
-        kernel = functools.partial(kernels.seeding_candidates, features=list(features),
-                                   specs=payload, step=step)
-        proposals = points.select("_pid", *features).mapInPandas(
-            kernel, kernels.seeding_schema(dims))
-        rows = (proposals.groupBy("spec")
-                .agg(F.max_by(F.struct(*[f"p{j}" for j in range(dims)]), "key").alias("p"))
-                .collect())
-        chosen = {r["spec"]: [float(v) for v in r["p"]] for r in rows}
-        for i in pending:
-            if i not in chosen:
-                raise KMeansInputError(
-                    f"fewer distinct points than the {specs[i][0]} clusters asked for")
-            starts[i].append(chosen[i])
-    return starts
+    moments = points.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{c}") for c in features],
+                         *[F.var_pop(c).alias(f"v_{c}") for c in features]).first()
+    n, spread = moments["n"], sum(moments[f"v_{c}"] or 0.0 for c in features)
+    if not n:
+        return np.zeros((0, len(features) + 1))
+    away = squared_distance(_point(features), [moments[f"m_{c}"] for c in features])
+    share = (1 + away / spread if spread > 0 else F.lit(2.0)) / (2 * n)
+    chance = F.least(F.lit(1.0), size * share)
+    draw = F.shiftrightunsigned(F.xxhash64("_pid", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    drawn = points.filter(draw < chance).orderBy("_pid").select(*features, (1 / chance).alias("_weight"))
+    return drawn.toPandas().to_numpy(float)
+
+
+def seeded_starts(points: DataFrame, specs: Sequence[tuple[int, int]],
+                  features: Sequence[str] = FEATURES) -> list[list[Centre]]:
+    """Start centres for every (k, seed) in ``specs``: fits of a weighted sample, each
+    worked out by one task. Raises ``KMeansInputError`` if there are fewer distinct
+    points than clusters."""
+    sample, most = weighted_sample(points, features), max(k for k, _ in specs)
+    if len(np.unique(sample[:, :-1], axis=0)) < most:
+        extra = first_distinct_points(points, most, list(features), features)
+        sample = np.vstack([sample, np.c_[np.array(extra), np.ones(most)]])
+    spark = points.sparkSession
+    asked = spark.createDataFrame([(i, k, seed) for i, (k, seed) in enumerate(specs)], "fit int, k int, seed long")
+    tasks = min(len(specs), spark.sparkContext.defaultParallelism)
+    kernel = functools.partial(kernels.sample_fits, sample=sample)
+    rows = asked.repartition(tasks).mapInPandas(kernel, "fit int, centres array<array<double>>").collect()
+    found = {r["fit"]: r["centres"] for r in rows}
+    return [found[i] for i in range(len(specs))]
 
 
 def seeded_kmeans(points: DataFrame, ks: Sequence[int], restarts: int = 10, seed: int = 42,
@@ -292,7 +314,7 @@ def seeded_kmeans(points: DataFrame, ks: Sequence[int], restarts: int = 10, seed
                   order_feature: int = 2) -> dict[int, KMeansResult]:
     """Best of ``restarts`` seeded k-means fits for each k in ``ks``.
 
-    Restart r uses seed ``seed + r`` for its k-means++ start; Lloyd steps run
+    Restart r uses seed ``seed + r`` for its start; Lloyd steps over all points run
     until no point changes cluster, moving a centre that loses all its points
     to the farthest point. A kept fit that ``max_iter`` steps did not settle has
     ``converged`` False and raises an ``UnconvergedWarning``. The restart with the
@@ -300,10 +322,11 @@ def seeded_kmeans(points: DataFrame, ks: Sequence[int], restarts: int = 10, seed
     renumbered by ascending ``features[order_feature]``.
     """
     specs = [(k, seed + r) for k in ks for r in range(restarts)]
-    starts = kmeans_plus_plus_starts(points, specs, features)
-    fits = [_Fit(key=spec, centres=start) for spec, start in zip(specs, starts)]
-    _run(points, fits, features, max_iter, until_stable=True, relocate_empty=True)
-    results = _finish(points, fits, features, order_feature)
+    with _cached(points) as held:
+        starts = seeded_starts(held, specs, features)
+        fits = [_Fit(key=spec, centres=start) for spec, start in zip(specs, starts)]
+        _run(held, fits, features, max_iter, until_stable=True, relocate_empty=True)
+        results = _finish(held, fits, features, order_feature)
     best: dict[int, KMeansResult] = {}
     for (k, _), result in zip(specs, results):
         if k not in best or result.inertia < best[k].inertia:

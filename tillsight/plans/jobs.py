@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from tillsight import FEATURES
 from tillsight.functions.scalars import parse_number
 from tillsight.functions.segments import DEFAULT_RULES, SegmentRules
-from tillsight.operators import kmeans, rfm
+from tillsight.operators import kmeans, rfm, segments
 from tillsight.operators.merge import RfmStore
 from tillsight.plans import segments as seg
 from tillsight.session import scratch_path
@@ -29,13 +30,24 @@ from tillsight.sources.tables import rfm_feed_table, sales_tables
 
 RFM_TABLE = "data_warehouse.rfm_dataset"
 SEGMENTS_TABLE = "data_warehouse.customer_segments"
-SEGMENT_COLUMNS = ("customer_id", *FEATURES, "cluster", "description")
+RFM_SCHEMA = ("customer_id bigint, recency_days bigint, frequency bigint, "
+              "monetary_value decimal(35,4)")
+SEGMENTS_SCHEMA = ("customer_id bigint, recency_days double, frequency double, "
+                   "monetary_value double, cluster int, description string")
 SCORES_SCHEMA = "silhouette double, calinski_harabasz double, davies_bouldin double"
 
 log = logging.getLogger(__name__)
 
 
-def run_rfm_job(spark: SparkSession, folder: str, warehouse: Warehouse,
+class Store(Protocol):
+    """Where jobs store and find tables: a ``Warehouse`` or a ``Database``."""
+
+    def read(self, table: str, schema: str | None = None) -> DataFrame: ...
+
+    def append(self, df: DataFrame, table: str) -> int: ...
+
+
+def run_rfm_job(spark: SparkSession, folder: str, warehouse: Store,
                 table: str = RFM_TABLE, analysis_date: str = rfm.ANALYSIS_DATE) -> int:
     """Compute RFM rows from ``pos`` and ``product`` and append them."""
     pos, product = sales_tables(spark, folder)
@@ -44,10 +56,17 @@ def run_rfm_job(spark: SparkSession, folder: str, warehouse: Warehouse,
 
 @dataclass
 class SegmentationResult:
+    """What one segmentation run stored and reports; without clean rows the segments
+    are empty and the reports None. ``elbow`` stops at the number of distinct points."""
     segments: DataFrame
-    elbow: DataFrame | None
-    scores: DataFrame | None
     rows_written: int
+    elbow: DataFrame | None = None
+    scores: DataFrame | None = None
+    profiles: DataFrame | None = None
+
+    def preview(self, rows: int = seg.PREVIEW_ROWS) -> DataFrame:
+        """The first customer and cluster pairs in customer order."""
+        return seg.first_assignments(self.segments, rows)
 
 
 def numeric_features(stored: DataFrame) -> DataFrame:
@@ -61,39 +80,43 @@ def numeric_features(stored: DataFrame) -> DataFrame:
     return points.na.drop(subset=list(FEATURES))
 
 
-def segment_stored_rows(stored: DataFrame, warehouse: Warehouse | None,
+def segment_stored_rows(stored: DataFrame, warehouse: Store | None,
                         table: str = SEGMENTS_TABLE, rules: SegmentRules = DEFAULT_RULES,
                         with_side_outputs: bool = True) -> SegmentationResult:
     """Cluster stored RFM rows (k = 3, best of 10 seeded restarts), name the
-    clusters and append the named rows; optionally also the elbow curve and
-    the validation scores."""
+    clusters and append the named rows. The elbow curve shares the fits of its sweep
+    with the segments; it and the validation scores can be left out."""
     spark = stored.sparkSession
     clean = numeric_features(stored)
     if clean.isEmpty():
-        empty = clean.withColumns({"cluster": F.lit(0), "description": F.lit("")})
-        return SegmentationResult(empty, None, None, 0)
+        return SegmentationResult(spark.createDataFrame([], SEGMENTS_SCHEMA), 0)
     points = kmeans.prepare_points(clean)
     elbow = None
     if with_side_outputs:
         try:
-            elbow = seg.seeded_elbow(points)
-        except ValueError as exc:  # fewer distinct points than the curve's largest k
-            log.warning("elbow curve unavailable: %s", exc)
-    clustering = seg.seeded_clustering(points)
-    scores = None
+            elbow, fits = seg.seeded_sweep(points)
+        except kmeans.TooFewPointsError as few:
+            if few.distinct < seg.SEGMENT_K:
+                raise
+            elbow, fits = seg.seeded_sweep(points, range(1, few.distinct + 1))
+        clustering = seg.clustering_of(points, fits[seg.SEGMENT_K])
+    else:
+        clustering = seg.seeded_clustering(points)
+    named = seg.named_segments(clustering, rules)
+    written = warehouse.append(named, table) if warehouse is not None else 0
+    result = SegmentationResult(named, written, elbow)
     if with_side_outputs:
+        result.profiles = segments.cluster_profiles(clustering.rows(), rules)
         try:
-            scores = seg.validation_scores(clustering.labelled)
-            scores = spark.createDataFrame(scores.collect(), SCORES_SCHEMA)
-        except Exception as exc:
+            scores = seg.validation_scores(clustering.labelled).collect()
+        except Exception as exc:  # the rows are stored; a report must not undo that
             log.warning("cluster scores unavailable: %s", exc)
-            scores = spark.createDataFrame([(None, None, None)], SCORES_SCHEMA)
-    named = seg.named_segments(clustering, rules)
-    written = warehouse.append(named, table) if warehouse is not None else 0
-    return SegmentationResult(named, elbow, scores, written)
+            scores = [(None, None, None)]
+        result.scores = spark.createDataFrame(scores, SCORES_SCHEMA)
+    return result
 
 
-def run_segmentation_job(spark: SparkSession, folder: str, warehouse: Warehouse,
+def run_segmentation_job(spark: SparkSession, folder: str, warehouse: Store,
                          table: str = SEGMENTS_TABLE, rules: SegmentRules = DEFAULT_RULES,
                          with_side_outputs: bool = True) -> SegmentationResult:
     """Segment the stored RFM rows of ``rfm_feed.parquet`` and append them."""
@@ -101,28 +124,39 @@ def run_segmentation_job(spark: SparkSession, folder: str, warehouse: Warehouse,
                                with_side_outputs)
 
 
-def rfm_dataset(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the RFM job and return the stored table in customer order. Without a
-    warehouse the job stores into a new one."""
+def run_both_jobs(spark: SparkSession, folder: str, warehouse: Store,
+                  with_side_outputs: bool = True) -> tuple[int, SegmentationResult]:
+    """Sales to stored RFM rows, then the stored table to stored segments. Returns the
+    RFM rows written and the segmentation."""
+    rows = run_rfm_job(spark, folder, warehouse)
+    stored = warehouse.read(RFM_TABLE, RFM_SCHEMA)
+    return rows, segment_stored_rows(stored, warehouse, with_side_outputs=with_side_outputs)
+
+
+def rfm_dataset(spark: SparkSession, folder: str, warehouse: Store | None = None) -> DataFrame:
+    """Run the RFM job and return the stored table in customer order, without rows if
+    nothing was ever stored. Without a warehouse the job stores into a new one."""
     warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
     run_rfm_job(spark, folder, warehouse)
-    return warehouse.read(RFM_TABLE).orderBy("customer_id")
+    return warehouse.read(RFM_TABLE, RFM_SCHEMA).orderBy("customer_id")
 
 
-def customer_segments(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+def customer_segments(spark: SparkSession, folder: str, warehouse: Store | None = None) -> DataFrame:
     """Run the segmentation job with all its outputs and return the rows it
     stored. Without a warehouse the job stores into a new one."""
-    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
-    return run_segmentation_job(spark, folder, warehouse).segments
+    if warehouse is not None:
+        return run_segmentation_job(spark, folder, warehouse).segments
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    run_segmentation_job(spark, folder, warehouse)
+    return warehouse.read(SEGMENTS_TABLE, SEGMENTS_SCHEMA)
 
 
 def sales_to_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Both stages in order into a new warehouse: RFM rows appended, read back
     and segmented; returns the stored segments."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    run_rfm_job(spark, folder, warehouse)
-    segment_stored_rows(warehouse.read(RFM_TABLE), warehouse, with_side_outputs=False)
-    return warehouse.read(SEGMENTS_TABLE).select(*SEGMENT_COLUMNS)
+    run_both_jobs(spark, folder, warehouse, with_side_outputs=False)
+    return warehouse.read(SEGMENTS_TABLE, SEGMENTS_SCHEMA)
 
 
 def _sales_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,18 +90,21 @@ def clean_points(spark: SparkSession, folder: str) -> DataFrame:
     return kmeans.prepare_points(feat.clean_features(rfm_feed_table(spark, folder)))
 
 
+def clustering_of(points: DataFrame, fit: KMeansResult) -> Clustering:
+    """Prepared points labelled by a finished fit."""
+    return Clustering(points, fit, kmeans.assign_result(points, fit))
+
+
 def fixed_start_clustering(points: DataFrame, k: int = SEGMENT_K,
                            distinct_start: bool = True) -> Clustering:
     """Deterministic k-means of prepared points (see ``kmeans.fixed_start_kmeans``)."""
-    fit = kmeans.fixed_start_kmeans(points, [k], distinct_start=distinct_start)[k]
-    return Clustering(points, fit, kmeans.assign_result(points, fit))
+    return clustering_of(points, kmeans.fixed_start_kmeans(points, [k], distinct_start=distinct_start)[k])
 
 
 def seeded_clustering(points: DataFrame, k: int = SEGMENT_K, restarts: int = 10,
                       seed: int = 42) -> Clustering:
     """Best of ``restarts`` seeded k-means fits of prepared points."""
-    fit = kmeans.seeded_kmeans(points, [k], restarts=restarts, seed=seed)[k]
-    return Clustering(points, fit, kmeans.assign_result(points, fit))
+    return clustering_of(points, kmeans.seeded_kmeans(points, [k], restarts=restarts, seed=seed)[k])
 
 
 def centres_frame(spark: SparkSession, fit: KMeansResult, with_inertia: bool) -> DataFrame:
@@ -130,16 +133,24 @@ def fixed_start_elbow(points: DataFrame, ks: Sequence[int] = ELBOW_KS,
     return elbow_frame(points.sparkSession, {k: f.inertia for k, f in fits.items()})
 
 
-def seeded_elbow(points: DataFrame, ks: Sequence[int] = ELBOW_KS, restarts: int = 10,
-                 seed: int = 42) -> DataFrame:
-    """Best-of-restarts inertia for every k. k = 1 is exact (n times the summed
-    variances); the other k are fitted together, one pass per Lloyd step."""
+def seeded_sweep(points: DataFrame, ks: Sequence[int] = ELBOW_KS, restarts: int = 10,
+                 seed: int = 42) -> tuple[DataFrame, dict[int, KMeansResult]]:
+    """The elbow curve over ``ks`` and the fits behind it, all advanced together.
+
+    The inertia of k = 1 is exact (n times the summed variances) and needs no fit.
+    """
     others = [k for k in ks if k != 1]
-    inertias = {k: f.inertia for k, f in
-                kmeans.seeded_kmeans(points, others, restarts=restarts, seed=seed).items()}
+    fits = kmeans.seeded_kmeans(points, others, restarts=restarts, seed=seed) if others else {}
+    inertias = {k: f.inertia for k, f in fits.items()}
     if 1 in ks:
         inertias[1] = kmeans.single_cluster_inertia(points)
-    return elbow_frame(points.sparkSession, inertias)
+    return elbow_frame(points.sparkSession, inertias), fits
+
+
+def seeded_elbow(points: DataFrame, ks: Sequence[int] = ELBOW_KS, restarts: int = 10,
+                 seed: int = 42) -> DataFrame:
+    """Best-of-restarts inertia for every k."""
+    return seeded_sweep(points, ks, restarts, seed)[0]
 
 
 def named_segments(clustering: Clustering, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
@@ -318,11 +329,14 @@ def segment_scatter_points(spark: SparkSession, folder: str) -> DataFrame:
 PREVIEW_ROWS = 10
 
 
+def first_assignments(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+    """The first customer and cluster pairs of labelled rows, in customer order."""
+    return rows.orderBy(*POINT_COLUMNS).limit(count).select("customer_id", "cluster")
+
+
 def assignment_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten (customer, cluster) pairs of the seeded segmentation."""
-    rows = seeded_clustering(clean_points(spark, folder)).rows()
-    return (rows.orderBy(*POINT_COLUMNS).limit(PREVIEW_ROWS)
-            .select("customer_id", "cluster"))
+    return first_assignments(seeded_clustering(clean_points(spark, folder)).rows())
 
 
 def cluster_validation_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,11 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
+        """A stored table. With its ``schema``, a table that was never stored, since
+        empty results store nothing, reads as one without rows."""
+        if schema is not None and not self.exists(table):
+            return self.spark.createDataFrame([], schema)
         if self.root is None:
             return self.spark.table(table)
         return self.spark.read.parquet(self._path(table))
