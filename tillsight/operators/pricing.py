@@ -34,10 +34,11 @@ def known_customer_lines(pos: DataFrame, customer_col: str = "customer_id") -> D
 
 
 def catalogue_prices(product: DataFrame, code_col: str = "product_code",
-                     price_col: str = "price") -> DataFrame:
-    """Every catalogue row as (code, price); repeated codes stay repeated."""
+                     price_col: str = "price", details: tuple[str, ...] = ()) -> DataFrame:
+    """Every catalogue row as (code, price) and any further ``details``; repeated
+    codes stay repeated."""
     return product.select(F.col(code_col).alias("product_code"),
-                          F.col(price_col).alias("price"))
+                          F.col(price_col).alias("price"), *details)
 
 
 def line_value(quantity: Column | str, price: Column | str) -> Column:
@@ -50,20 +51,21 @@ def line_value(quantity: Column | str, price: Column | str) -> Column:
 def valued_lines(pos: DataFrame, product: DataFrame,
                  columns: tuple[str, ...] = ("line_id", "customer_id", "product_code",
                                              "quantity", "purchase_time"),
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                 details: tuple[str, ...] = ()) -> DataFrame:
     """Lines of known customers paired with every catalogue row of equal code.
 
     Codes compare exactly (case and spaces count) and a NULL code matches
     nothing, so unpaired lines drop out; a code listed twice in the catalogue
-    pairs twice. Adds ``price`` and ``transaction_value``.
+    pairs twice. Adds ``price``, ``transaction_value`` and the catalogue's ``details``.
     """
-    prices = bounded_broadcast(catalogue_prices(product), max_broadcast_rows)
+    prices = bounded_broadcast(catalogue_prices(product, details=details), max_broadcast_rows)
     lines = known_customer_lines(pos).select(*columns)
     paired = lines.join(prices, "product_code", "inner")
     if "quantity" not in columns:
-        return paired.select(*columns, "price")
+        return paired.select(*columns, "price", *details)
     return paired.select(*columns, "price",
-                         line_value("quantity", "price").alias("transaction_value"))
+                         line_value("quantity", "price").alias("transaction_value"), *details)
 
 
 def unpaired_lines(pos: DataFrame, product: DataFrame,
