@@ -26,7 +26,7 @@ def odd_texts():
 
 
 def test_same_ids_and_text_as_the_library(file):
-    library, own = Tokenizer.from_file(file), ChunkedBpe(file, cached_chars=200_000)
+    library, own = Tokenizer.from_file(file), ChunkedBpe(file, cache_bytes=200_000)
     for text in odd_texts():
         ids = library.encode(text, add_special_tokens=False).ids
         assert own.encode(text) == (",".join(map(str, ids)), len(ids))

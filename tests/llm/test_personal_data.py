@@ -2,8 +2,9 @@
 
 import random
 import re
+import time
 
-from tillsight.llm.personal_data import (KINDS, base_spans, find_personal_data, luhn_valid,
+from tillsight.llm.personal_data import (KINDS, _identifiers, base_spans, find_personal_data, luhn_valid,
                                          mask_personal_data)
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -59,3 +60,22 @@ def test_context_finds_whole_identifiers(spark):
     clean = [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()][120:]
     assert clean == ["please call me <phone> today"] * 6 + ["now write to <email> today"] * 2 + [
         "please call me <phone> <ip>", "please call me <phone>. 20 people came"]
+
+
+def test_scanning_time_grows_with_the_text():
+    for text in ("1" * 1_000_000, "a dot " * 100_000, ("a" * 50_000 + " ") * 10 + "b" * 200_000 + "@", "1.1." * 200_000):
+        start = time.perf_counter()
+        spans = base_spans(text)
+        list(_identifiers(text, spans))
+        assert time.perf_counter() - start < 20
+
+
+def test_address_matches_start_like_the_plain_pattern():
+    rng, plain = random.Random(3), re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+    mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    for _ in range(3000):
+        text = "".join(rng.choices("12.@a- ", weights=[4, 4, 6, 2, 3, 1, 1], k=60))
+        spans = base_spans(text)
+        assert [(s, e) for s, k, e in spans if k == 1] == [
+            m.span() for m in plain.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [(s, e) for s, k, e in spans if k == 0] == [m.span() for m in mail.finditer(text)]

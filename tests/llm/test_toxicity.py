@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tillsight.llm.toxicity import (_layout, _messages, fit_on_labels, score_documents, train_tagger,
+from tillsight.llm.toxicity import (SpanTagger, _layout, _messages, fit_on_labels, score_documents, train_tagger,
                                     without_toxic)
 
 
@@ -53,5 +53,21 @@ def test_held_out_documents(spark):
 
 
 def test_one_class_marks_nothing():
-    assert train_tagger(["a b"], [True]).marginals(["a"], np.array([1])).max() < 1e-9
-    assert train_tagger([], []).marginals([], np.array([0])).size == 0
+    assert max(train_tagger(["a b"], [True]).marginals(["a"])) < 1e-9
+    assert train_tagger([], []).marginals([]) == []
+
+
+def test_a_long_text_is_one_chain():
+    rng = np.random.default_rng(4)
+    tagger = SpanTagger({"a$": 1.5, "b$": -0.5}, -0.3, np.array([[1, 0.05], [1, 30.0]]))
+    words = ["ab"[i] for i in rng.integers(0, 2, 1000)]
+    own = np.exp([1.2 if w == "a" else -0.8 for w in words])
+    forward, backward = [np.array([1, own[0]])], [np.ones(2)]
+    for o in own[1:]:
+        step = forward[-1] @ tagger.move * [1, o]
+        forward.append(step / step.sum())
+    for o in own[:0:-1]:
+        step = tagger.move @ (backward[-1] * [1, o])
+        backward.append(step / step.sum())
+    both = np.array(forward) * backward[::-1]
+    assert np.allclose(tagger.marginals(words), both[:, 1] / both.sum(1))

@@ -20,6 +20,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from tillsight.llm.common import whole_text
+from tillsight.llm.common import text_slices, whole_text
 from tillsight.llm.gear import cut_points
 
 CHUNK_BITS, LEAST_CHUNK, MOST_CHUNK = 9, 64, 4096
+#: Memory for remembered words and chunks, and what an entry takes besides its texts.
+CACHE_BYTES, _ENTRY_BYTES = 128 << 20, 190
 _SAFE = re.compile(r" (?=\S)")
 
 
@@ -68,14 +71,14 @@ def split_marks(word: str) -> tuple[str, ...]:
 class ChunkedBpe:
     """Encodes and decodes whole texts exactly as the tokenizer file says."""
 
-    def __init__(self, file: str, cached_chars: int = 250_000_000):
-        self.file, self.cached_chars = file, cached_chars
+    def __init__(self, file: str, cache_bytes: int = CACHE_BYTES):
+        self.file, self.cache_bytes = file, cache_bytes
         self._words: dict[str, tuple[str, int]] = {}
         self._chunks: dict[str, tuple[str, int, str, str] | None] = {}
         self._size = 0
 
     def __reduce__(self):
-        return _shared_bpe, (self.file, self.cached_chars)
+        return _shared_bpe, (self.file, self.cache_bytes)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -117,10 +120,11 @@ class ChunkedBpe:
                 if (ids := plain_word_ids(self._model, x)) is None:
                     ids = self.tokenizer.encode(x, add_special_tokens=False).ids
                 known[x] = (",".join(map(str, ids)), len(ids))
+                self._size += getsizeof(x) + getsizeof(known[x][0]) + _ENTRY_BYTES
             if w not in known:
                 (a, n), (b, m) = (known[x] for x in split_marks(w))
                 known[w] = (f"{a},{b}", n + m)
-            self._size += len(w) + 200
+                self._size += getsizeof(w) + getsizeof(known[w][0]) + _ENTRY_BYTES
         found = [known[w] for w in words]
         return ",".join([x[0] for x in found if x[1]]), sum([x[1] for x in found])
 
@@ -135,7 +139,7 @@ class ChunkedBpe:
             whole = first is not None and first.start() < last
             self._chunks[chunk] = (*self._plain(chunk[first.start():last]),
                                    chunk[:first.start()], chunk[last:]) if whole else None
-            self._size += len(chunk) * 4
+            self._size += getsizeof(chunk) + sum(map(getsizeof, self._chunks[chunk] or ())) + _ENTRY_BYTES
         return self._chunks[chunk]
 
     def _ordinary(self, text: str) -> Iterator[tuple[str, int]]:
@@ -143,6 +147,10 @@ class ChunkedBpe:
                           CHUNK_BITS, LEAST_CHUNK, MOST_CHUNK)
         join, start = "", 0
         for end in ends:
+            if self._size > self.cache_bytes:  # also within a text of any length
+                self._words.clear()
+                self._chunks.clear()
+                self._size = 0
             chunk = text[start:end]
             start = end
             if (inner := self._chunk(chunk)) is None:
@@ -156,10 +164,6 @@ class ChunkedBpe:
 
     def encode(self, text: str) -> tuple[str, int]:
         """The ids of a text as decimals joined by commas, and their number."""
-        if self._size > self.cached_chars:
-            self._words.clear()
-            self._chunks.clear()
-            self._size = 0
         special = self._special
         parts = (re.split("(" + "|".join(map(re.escape, special)) + ")", text)
                  if any(s in text for s in special) else [text])
@@ -174,9 +178,9 @@ class ChunkedBpe:
 
 
 @lru_cache(maxsize=2)
-def _shared_bpe(file: str, cached_chars: int) -> ChunkedBpe:
+def _shared_bpe(file: str, cache_bytes: int) -> ChunkedBpe:
     """One encoder for all tasks that a worker process runs."""
-    return ChunkedBpe(file, cached_chars)
+    return ChunkedBpe(file, cache_bytes)
 
 
 def _blank_start(words: list[str]) -> bool:
@@ -190,7 +194,7 @@ def encode_texts(docs: DataFrame, file: str, id_col: str = "doc_id",
     bpe = ChunkedBpe(file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             found = [bpe.encode(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([x[1] for x in found], pa.int64()),
@@ -207,7 +211,7 @@ def decode_texts(encoded: DataFrame, file: str) -> DataFrame:
     bpe = ChunkedBpe(file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "ids")):
             ids = batch["ids"].to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["n_tokens"],

@@ -8,7 +8,9 @@ make up a passage of ``min_passage`` bytes or more.
 
 Only digests and positions are shuffled to find the copies. The counts per
 digest are summed in each task first, so a line that most documents share costs
-one row per task.
+one row per task. Two different chunks may have equal digests of 64 bits once in a very
+large corpus. A single chunk is shorter than the shortest passage, so such an accident
+removes nothing.
 """
 
 from __future__ import annotations
@@ -102,10 +104,11 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id",
                   "chunk-texts")
     chunks = stored(rows.select("row_id", "text").mapInArrow(
         _chunks, "row_id long, start int, end int, digest long"), "chunks")
-    copies = (chunks.groupBy("digest")
-              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "start")).alias("first"))
-              .filter("n > 1").select("digest", "first"))
-    repeated = (chunks.join(copies, "digest")
+    # Most chunks occur once, so digests are counted before any positions are shuffled.
+    shared = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
+    copies = stored(chunks.join(shared, "digest", "left_semi"), "repeated-chunks")
+    first = copies.groupBy("digest").agg(F.min(F.struct("row_id", "start")).alias("first"))
+    repeated = (copies.join(first, "digest")
                 .select("row_id", F.struct(
                     "start", "end",
                     F.struct("row_id", "start").eqNullSafe(F.col("first")).alias("first")).alias("c"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,8 +32,9 @@ MIN_VALUES = 5        # distinct identifiers that a pattern must surround
 MIN_CONFIDENCE = 0.8  # share of them that must be known
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_LOCAL = string.ascii_letters + string.digits + "._%+-"
+# A match can only start where a run of digits does, so no run is read more than once.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"\w+|[^\w\s]")
@@ -40,7 +42,8 @@ _WITH_DIGIT = r"(?:[A-Za-z_@.+/-]|[^\W0-9])*+[0-9][\w@.+/-]*+"
 _IDENTIFIER = re.compile(r"(?<![\w@.+/-])(?:[(\[](?=[0-9]++[)\]][\x20-]?[0-9]))?+" + _WITH_DIGIT
                          + r"(?:(?<![./])[\x20()\[\]-]{1,3}+" + _WITH_DIGIT + ")*+")
 _AT, _DOT = (rf"(?:\x20?[(\[]{w}[)\]]\x20?|\x20{w}\x20)" for w in ("at", "dot"))
-_SPELLED = re.compile(rf"(?<![\w.+-])[\w.+-]++(?:{_DOT}[\w.+-]++)*+{_AT}[\w-]++(?:{_DOT}[\w-]++)++", re.IGNORECASE)
+# Nor does a spelled-out address start behind a "dot", within another one.
+_SPELLED = re.compile(rf"(?<![\w.+-])(?<!\x20dot\x20)(?<![(\[]dot[)\]])(?<![(\[]dot[)\]]\x20)[\w.+-]++(?:{_DOT}[\w.+-]++)*+{_AT}[\w-]++(?:{_DOT}[\w-]++)++", re.IGNORECASE)
 _CONTEXT_CHARS = 48
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
@@ -54,14 +57,14 @@ def _emails(text: str) -> Iterator[Span]:
         reach = 64
         while True:
             low = max(free, at - reach)
-            local = _LOCAL.search(text, low, at)
-            if local is None or local.start() > low or low == free:
+            start = low + len(text[low:at].rstrip(_LOCAL))
+            if start > low or low == free:
                 break
             reach *= 4
-        domain = _DOMAIN.match(text, at + 1) if local else None
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
         if domain:
             free = domain.end()
-            yield local.start(), 0, free
+            yield start, 0, free
         at = text.find("@", max(at + 1, free))
 
 
@@ -222,15 +225,14 @@ def masked(text: pd.Series, spans: pd.Series) -> pd.Series:
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the personal data in its texts masked; null texts stay."""
-    def key(text):
-        return [F.xxhash64(text).alias("_h1"), F.hash(text).alias("_h2")]
-
-    keyed = docs.select("*", *key(whole_text(text_col)))
-    spans = (find_personal_data(docs.select(F.struct(*key(whole_text(text_col))).alias("id"),
-                                            F.col(text_col).alias("text")), "id", "text")
-             .filter("spans != ''").select("doc_id.*", F.col("spans").alias("_spans")).dropDuplicates(["_h1", "_h2"]))
-    clean = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(
-        masked(whole_text(text_col), F.col("_spans")))
-    return (keyed.join(spans.hint("shuffle_hash"), ["_h1", "_h2"], "left")
-            .withColumn(text_col, clean).select(*docs.columns))
+    """``docs`` with the personal data in its texts masked; null texts and all other
+    columns stay. Equal texts are searched and masked alike."""
+    text = whole_text(text_col)
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b")).alias("key"))
+    found = (find_personal_data(keyed.select("key", F.col("row")[text_col].alias("text")), "key", "text")
+             .filter("spans != ''").select(F.col("doc_id").alias("key"), "spans").dropDuplicates(["key"]))
+    own = F.col("row")[text_col]
+    clean = F.when(F.col("spans").isNull(), own).otherwise(masked(F.coalesce(own.cast("string"), F.lit("")), F.col("spans")))
+    return (keyed.join(found.hint("shuffle_hash"), "key", "left")
+            .select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]))

@@ -2,8 +2,8 @@
 
 Labels say which documents are toxic, not where. Words, and beginnings of
 words, that occur in toxic documents and hardly ever in others label the tokens
-of a bounded training sample. From those tokens the chain learns which forms are
-toxic and how toxic words follow each other. Every token of every document then
+of a bounded training sample. From those tokens, in pieces of ``CHAIN``, the chain
+learns which forms are toxic and how toxic words follow each other. Every token of every document then
 gets its marginal probability by the forward-backward algorithm; a document
 scores as high as its most likely toxic token, and the likely tokens are its
 offending spans.
@@ -15,6 +15,8 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
+from math import exp
 from sys import intern
 from uuid import uuid4
 
@@ -28,7 +30,8 @@ from tillsight.llm.common import whole_text
 SAMPLE_PER_CLASS = 800  # labelled documents read for training, of each class
 REJECT_SCORE = 0.3
 SPAN_SCORE = 0.5
-CHAIN = 128              # tokens in one chain; longer texts are several chains
+CHAIN = 128              # tokens in one piece of a text that training learns from
+KNOWN_WORDS = 300_000    # words whose weights a worker remembers
 _TOKEN = re.compile(r"[^\W\d_]+")
 _STEMS = (3, 4, 5, 6)
 
@@ -46,7 +49,7 @@ def word_features(word: str) -> list[str]:
 
 
 def _layout(lengths: np.ndarray) -> tuple[np.ndarray, int, int]:
-    """Cell of each token in a (step, chain) matrix, and the matrix's shape."""
+    """Cell of each token in a (step, chain) matrix for training, and its shape."""
     chains = -(-lengths // CHAIN)
     first = np.cumsum(chains) - chains
     within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -79,25 +82,31 @@ class SpanTagger:
     move: np.ndarray
     key: str = field(default_factory=lambda: uuid4().hex)
 
-    def marginals(self, words: list[str], lengths: np.ndarray) -> np.ndarray:
-        """Probability that each token is toxic; ``lengths`` are the numbers of
-        tokens of consecutive texts."""
-        if not words:
-            return np.zeros(0)
+    def _odds(self, words: list[str]) -> list[float]:
+        """What each word says by itself, as odds of toxic against not."""
         if self.key not in _WORD_WEIGHTS:
             _WORD_WEIGHTS.clear()
         known, weights = _WORD_WEIGHTS.setdefault(self.key, {}), self.weights
-        if len(known) > 2_000_000:
+        if len(known) > KNOWN_WORDS:
             known.clear()
         for w in [w for w in words if w not in known]:
-            known[w] = self.bias + sum(weights.get(f, 0.0) for f in word_features(w))
-        cells, steps, n = _layout(lengths)
-        odds = np.zeros(steps * n)
-        odds[cells] = np.exp(np.clip(np.fromiter(map(known.__getitem__, words), float, len(words)), -30, 30))
-        odds = odds.reshape(steps, n)
-        forward, backward = _messages(odds, self.move)
-        joint = (forward * backward).ravel()[cells]
-        return joint / (1 + joint)
+            weight = self.bias + sum(weights.get(f, 0.0) for f in word_features(w))
+            known[w] = exp(min(max(weight, -30.0), 30.0))
+        return [known[w] for w in words]
+
+    def marginals(self, words: list[str]) -> list[float]:
+        """Probability that each token of a text is toxic. The text is one chain,
+        however long it is."""
+        (stay, enter), (leave, remain) = self.move.tolist()
+        odds = self._odds(words)
+        forward = accumulate(odds, lambda before, own: own * (enter + before * remain) / (stay + before * leave))
+        # the chain as seen from its end; what a token says by itself counts once
+        after = [1.0]
+        for own in odds[:0:-1]:
+            told = own * after[-1]
+            after.append((leave + remain * told) / (stay + enter * told))
+        after.reverse()
+        return [(joint := f * b) / (1 + joint) for f, b in zip(forward, after)]
 
 
 def _support(docs: Iterable[list[str]]) -> Counter:
@@ -212,19 +221,15 @@ def toxicity(tagger: SpanTagger, text: Column) -> Column:
 
     @F.pandas_udf("score double, n_toxic long, spans string")
     def score(texts: pd.Series) -> pd.DataFrame:
-        found = [tokens(t) for t in texts]
-        lengths = np.array([len(f) for f in found], np.int64)
-        p = shared.marginals([w for f in found for w in f], lengths)
-        out, end = [], 0
-        for text, n in zip(texts, lengths.tolist(), strict=True):
-            own, end = p[end:end + n], end + n
-            best = float(own.max()) if n else 0.0
-            spans = []
+        out = []
+        for text in texts:
+            own = shared.marginals(tokens(text))
+            best, spans = max(own, default=0.0), []
             if best >= SPAN_SCORE:
                 places = [m.span() for m in _TOKEN.finditer(text)]
-                if len(places) != n:  # lower case changed the number of letters
+                if len(places) != len(own):  # lower case changed the number of letters
                     places = [m.span() for m in _TOKEN.finditer(text.lower())]
-                spans = [f"{places[i][0]}:{places[i][1]}" for i in np.flatnonzero(own >= SPAN_SCORE)]
+                spans = [f"{a}:{b}" for (a, b), p in zip(places, own, strict=True) if p >= SPAN_SCORE]
             out.append((best, len(spans), ",".join(spans)))
         return pd.DataFrame(out, columns=["score", "n_toxic", "spans"])
 
