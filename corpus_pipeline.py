@@ -23,30 +23,36 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _kept_only(docs: DataFrame, find: Callable[..., DataFrame]) -> DataFrame:
-    """The rows that ``find`` keeps. Rows are told apart by their id and a row
-    number, so repeated or missing ids do no harm."""
-    rows = stored(docs.withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id().alias("n"))), "stage-rows")
-    kept = find(rows, id_col="_row").filter("kept").select(F.col("doc_id.n").alias("_n"))
-    return (rows.join(kept.hint("shuffle_hash"), F.col("_row.n") == F.col("_n"), "left_semi").select(*docs.columns))
+    """The rows that ``find`` keeps, with all their columns. Rows are told apart by
+    their id and a row number, so repeated or missing ids do no harm."""
+    rows = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                              F.struct("doc_id", F.monotonically_increasing_id().alias("n")).alias("key")), "stage-rows")
+    kept = (find(rows.select("key", "row.text"), id_col="key").filter("kept")
+            .select(F.col("doc_id.n").alias("kept_row")))
+    return (rows.join(kept.hint("shuffle_hash"), F.col("key.n") == F.col("kept_row"), "left_semi").select("row.*"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a tagger trained on the labels does not find toxic."""
+    """Documents that a tagger trained on the labels does not find toxic. Null and
+    empty texts stay, and each repeated row is judged like any other."""
     return without_toxic(docs, fit_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that is equal but for white space."""
+    """One document of each group that is equal but for white space. Null and empty
+    texts are one group."""
     return _kept_only(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates. Texts without words resemble
+    nothing and stay."""
     return _kept_only(docs, near_duplicates)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with personal data masked and their length brought up to date."""
+    """Documents with personal data masked and their length brought up to date. Null
+    texts keep the length they came with."""
     clean = mask_personal_data(docs)
     if "n_chars" not in docs.columns:
         return clean
@@ -55,7 +61,8 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token pieces of the documents with their places in training sequences."""
+    """The token pieces of the documents with their places in training sequences. Null
+    and empty texts are pieces of one token, the separator."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
