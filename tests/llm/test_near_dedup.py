@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tillsight.llm.components import components
-from tillsight.llm.near_dedup import near_duplicates, probability_jaccard, shingle_bags, signatures, _WordHashes
+from tillsight.llm.near_dedup import (_most_similar, _WordHashes, joining_pairs, near_duplicates,
+                                      probability_jaccard, shingle_bags, signatures)
 
 
 def plain_similarity(a, b):
@@ -78,3 +79,34 @@ def test_components_are_named_by_their_smallest_node(spark, links):
                 names[a] = names[b] = min(names[a], names[b])
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted((r.node, r.component) for r in found) == sorted(names.items())
+
+
+def test_members_that_the_hub_does_not_resemble_find_each_other():
+    """Every text of a bucket against every other, in one tile and in two."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(70):
+        copy = list(base) + ["again and again and again and again"] * rng.randint(0, 2)
+        for _ in range(rng.randint(0, 6)):
+            copy[rng.randrange(120)] = f"new{rng.randrange(30)}"
+        texts.append(" ".join(copy))
+    texts = list(dict.fromkeys(texts)) + ["", "other words"]
+    doc, shingle, count = shingle_bags(texts, _WordHashes())
+    bags = [(shingle[doc == i], count[doc == i]) for i in range(len(texts))]
+    exact = np.array([[probability_jaccard(a, b) for b in bags] for a in bags])
+    every = np.arange(len(texts))
+    others = every[:, None] != every
+    assert (_most_similar(doc, shingle, count, every, every, len(texts)) >= exact - 1e-5)[others].all()
+    want = list(every)
+    for i, j in zip(*np.nonzero(exact >= 0.8), strict=True):
+        want = [min(want[i], want[j]) if g in (want[i], want[j]) else g for g in want]
+    assert 5 < len(set(want)) < len(texts) - 5
+    half = len(texts) // 2
+    for tiles in ([(every, every)], [(every[:half], every[:half]), (every[:half], every[half:]), (every[half:], every[half:])]):
+        found = [p for a, b in tiles for p in joining_pairs(texts, every.copy(), a, b, 0.8)]
+        assert all(exact[i, j] >= 0.8 for i, j in found)
+        got = list(every)
+        for i, j in found:
+            got = [min(got[i], got[j]) if g in (got[i], got[j]) else g for g in got]
+        assert got == want

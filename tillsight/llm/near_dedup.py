@@ -8,17 +8,20 @@ similarity. Arrivals that come after all registers are taken cannot matter, so
 most shingles stop after one or two.
 
 Documents with equal bags form one class. Classes that agree in a whole band of
-registers are candidates. In each bucket of candidates one class, the hub, is
-compared with all others; a bucket whose members are then all connected is done,
-and any other continues with more hubs. So a large group is never expanded into
-pairs, and no pair that could join two groups is skipped. Candidates whose whole
-signatures agree well enough are verified on their texts.
+registers are candidates. In each bucket of candidates one class, the hub, is first
+compared with all others, which settles most buckets: all members are connected, or
+only one is left. The members of the others are compared with each other inside a task,
+a tile of members at a time. Matrix products of their shingles bound the similarity of
+all pairs of two tiles at once; only pairs that could still join two groups are worked
+out exactly, and only links leave the task. So a large group is never expanded into
+rows of pairs, and no pair that could join two groups is skipped.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +36,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
 #: Signatures agree in this much less than the similarity of their documents with a
-#: probability of about 2e-6, far less often than no band agrees.
+#: probability of about 2e-6, far less often than no band agrees. With 1, every
+#: candidate is verified on its text.
 SIGNATURE_ERROR = 0.2
+TILE = 2048  # members of a bucket compared with as many others at once
 _MASK = (1 << 48) - 1
-MORE_HUBS = 32  # each round compares with so many times the hubs of the one before
+_COLUMNS = 2048  # shingles in one matrix product
 _MAX_DOCS = 2048
 
 
@@ -144,13 +149,96 @@ def _agreement(batch: pa.RecordBatch) -> np.ndarray:
     return (a == b).mean(axis=1)
 
 
-def _similar(least: float):
+@cache
+def _known_words() -> _WordHashes:
+    """One table of word hashes for all groups that a worker process compares."""
+    return _WordHashes()
+
+
+def _products(row: np.ndarray, feature: np.ndarray, weight: np.ndarray, left: np.ndarray, right: np.ndarray,
+              n: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of bags: how many features both have, and their summed weights."""
+    _, column, seen = np.unique(feature, return_inverse=True, return_counts=True)
+    useful = seen[column] > 1  # no other bag has the rest
+    row, weight = row[useful], weight[useful]
+    _, column = np.unique(column[useful], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, weight, column = row[order], weight[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    summed = np.zeros_like(shared)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        has = np.zeros((n, _COLUMNS), np.float32)
+        has[row[part], column[part] - start] = 1
+        shared += has[left] @ has[right].T
+        if (weight[part] > 0).any():
+            heavy = np.zeros_like(has)
+            heavy[row[part], column[part] - start] = weight[part]
+            summed += heavy[left] @ has[right].T + has[left] @ heavy[right].T
+    return shared, summed
+
+
+def _most_similar(doc: np.ndarray, shingle: np.ndarray, count: np.ndarray, left: np.ndarray,
+                  right: np.ndarray, n: int) -> np.ndarray:
+    """An upper bound on the similarity of each bag of ``left`` with each of ``right``;
+    exact where shared shingles occur equally often in both.
+
+    Over the shared shingles, with counts a and b, the similarity is at most the sum of
+    max(a, b), divided by all counts less the sum of min(a, b). With every occurrence as
+    a feature of its own (first, second, ...), the sum of min(a, b) is the number of
+    shared features. The sum of a + b gives the other one.
+    """
+    total = np.bincount(doc, count, n).astype(np.float32)
+    again = np.repeat(np.arange(len(doc)), count - 1)
+    nth = np.arange(len(again)) - np.repeat(np.cumsum(count - 1) - (count - 1), count - 1)
+    first, extra = _products(doc, shingle, count - 1, left, right, n)
+    later, _ = _products(doc[again], _mix(shingle[again] + (nth + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)),
+                         np.zeros(len(again), np.int64), left, right, n)
+    least = first + later
+    most = 2 * first + extra - least
+    return most / np.maximum(total[left][:, None] + total[right] - least, 1)
+
+
+def joining_pairs(texts: list[str], group: np.ndarray, left: np.ndarray, right: np.ndarray,
+                  least: float) -> Iterator[tuple[int, int]]:
+    """Pairs of a ``left`` and a ``right`` text, by place, whose similarity of ``least``
+    or more joins two groups. After them, no such pair is left."""
+    doc, shingle, count = shingle_bags(texts, _known_words())
+    cuts = np.searchsorted(doc, np.arange(len(texts) + 1))
+    bags = [(shingle[a:b], count[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    bounds = _most_similar(doc, shingle, count, left, right, len(texts))
+    _, group = np.unique(group, return_inverse=True)
+    for i, bound in zip(left.tolist(), bounds, strict=True):
+        may = (bound >= least - 1e-4) & (group[right] != group[i])
+        while may.any():
+            at = int(np.where(may, bound, -1).argmax())
+            j = int(right[at])
+            if probability_jaccard(bags[i], bags[j]) >= least - 1e-12:
+                yield i, j
+                group[group == group[j]] = group[i]
+                may &= group[right] != group[i]
+            else:
+                may[at] = False
+
+
+def _compare_tiles(least: float):
+    def compare(rows: pa.Table) -> pa.Table:
+        node, tile = (rows[c].to_numpy() for c in ("node", "tile"))
+        first = np.flatnonzero(tile == rows["low"][0].as_py())
+        second = np.flatnonzero(tile == rows["high"][0].as_py())
+        found = list(joining_pairs(rows["text"].to_pylist(), rows["component"].to_numpy(), first, second, least))
+        pairs = node[np.array(found, np.int64).reshape(-1, 2)]
+        return pa.table({"a": pairs.min(1), "b": pairs.max(1)})
+    return compare
+
+
+def _similar(least: float, signature_error: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for whole in batches:
             for begin in range(0, whole.num_rows, _MAX_DOCS):
                 batch = whole.slice(begin, _MAX_DOCS)
-                batch = batch.filter(pa.array(_agreement(batch) >= least - SIGNATURE_ERROR))
+                batch = batch.filter(pa.array(_agreement(batch) >= least - signature_error))
                 sides = []
                 for side in ("text_a", "text_b"):
                     texts = batch[side].to_pylist()
@@ -165,45 +253,40 @@ def _similar(least: float):
     return verify
 
 
-def _linked(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
+def _linked(entries: DataFrame, texts: DataFrame, similarity: float, signature_error: float) -> DataFrame:
     """The groups (node, component) that verified links make of the members of
-    all buckets; None if there are no buckets."""
-    groups, most = None, 1
-    members = entries.withColumns({"component": F.col("node"), "size": F.lit(None).cast("long")})
-    while not members.isEmpty():
-        # a bucket of few members is settled at once: each of them is a hub
-        slot = F.when(F.col("size") <= most, F.col("node")).otherwise(F.pmod(F.hash("node"), F.lit(most)).cast("long"))
-        # hubs come from the smallest groups, so outliers are settled first
-        groups_met = (members.groupBy("bucket", slot.alias("slot"), "component")
-                      .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub")))
-        hubs = stored(groups_met.groupBy("bucket", "slot").agg(F.min(F.struct("n", "hub", "component")).alias("h"))
-                      .select("bucket", "h.hub", F.col("h.component").alias("hub_component")), "hubs")
-        pairs = (members.join(hubs, "bucket").filter("component != hub_component")
-                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        sides = pairs
-        for side in ("a", "b"):
-            sides = sides.join(texts.select(F.col("row_id").alias(side), F.col("text").alias(f"text_{side}"),
-                                            F.col("signature").alias(f"signature_{side}")), side)
-        found = stored(sides.mapInArrow(_similar(similarity), "a long, b long"), "similar")
-        if groups is None:
-            groups = stored(components(found), "groups")
-        elif not found.isEmpty():
-            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            groups = stored(components(known.unionByName(found)), "groups")
-        rest = (members.filter(F.col("size").isNull() | (F.col("size") > most)).select("bucket", "node")
-                .join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
-                .join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")))
-        rest = stored(rest, "unsettled")
-        mixed = (rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("x"),
-                                            F.max("component").alias("y"))
-                 .filter("x != y").select("bucket", "size"))
-        members = stored(rest.join(mixed, "bucket"), "bucket-members")
-        most *= MORE_HUBS
-    return groups
+    all buckets."""
+    hubs = stored(entries.groupBy("bucket").agg(F.min("node").alias("hub")), "hubs")
+    pairs = (entries.join(hubs, "bucket").filter("node != hub")
+             .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("row_id").alias(side), F.col("text").alias(f"text_{side}"),
+                                        F.col("signature").alias(f"signature_{side}")), side)
+    found = stored(pairs.mapInArrow(_similar(similarity, signature_error), "a long, b long"), "similar")
+    groups = stored(components(found), "groups")
+    # the hub has met everyone; what is left may still be in several groups
+    rest = stored(entries.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+                  .join(groups, "node", "left")
+                  .select("bucket", "node", F.coalesce("component", "node").alias("component")), "unsettled")
+    mixed = (rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("x"),
+                                        F.max("component").alias("y")).filter("x != y")
+             .select("bucket", F.ceil(F.col("size") / TILE).cast("int").alias("tiles")))
+    tile, other = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"), F.col("other")
+    members = (rest.join(mixed, "bucket").withColumn("tile", tile)
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+               .select("bucket", "node", "component", "tile", F.least("tile", other).alias("low"),
+                       F.greatest("tile", other).alias("high"))
+               .join(texts.select(F.col("row_id").alias("node"), "text"), "node"))
+    more = stored(members.groupBy("bucket", "low", "high").applyInArrow(_compare_tiles(similarity), "a long, b long"),
+                  "joining-links")
+    if more.isEmpty():
+        return groups
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return stored(components(known.unionByName(more)), "groups")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    similarity: float = SIMILARITY) -> DataFrame:
+                    similarity: float = SIMILARITY, signature_error: float = SIGNATURE_ERROR) -> DataFrame:
     """One row per input row: doc_id, class_id, group_size, kept.
 
     class_id is the smallest id among the documents that are connected by
@@ -226,12 +309,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = stored(rows.select("row_id", "text", "signature").join(
         entries.select(F.col("node").alias("row_id")).distinct().hint("shuffle_hash"), "row_id", "left_semi"),
         "candidate-texts")
-    groups = _linked(entries, texts, similarity)
-    placed = rows.select("row_id", "doc_id", "bag").join(classes, "bag", "left")
-    if groups is not None:
-        placed = placed.join(groups, "node", "left")
-    else:
-        placed = placed.withColumn("component", F.lit(None).cast("long"))
+    groups = _linked(entries, texts, similarity, signature_error)
+    placed = rows.select("row_id", "doc_id", "bag").join(classes, "bag", "left").join(groups, "node", "left")
     placed = stored(placed.select("row_id", "doc_id", F.coalesce("component", "node", "row_id").alias("component")),
                     "document-groups")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_id"))
