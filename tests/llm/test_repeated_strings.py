@@ -1,8 +1,13 @@
 import hashlib
 import random
 from collections import Counter
+from pathlib import Path
 
-from tillsight.llm.repeated_strings import remove_repeated_strings
+import numpy as np
+import pytest
+
+from tillsight.llm.repeated_strings import remove_repeated_strings, string_ranks
+from tillsight.session import scratch_root
 
 
 def brute_force(texts, length):
@@ -38,3 +43,21 @@ def test_equals_brute_force(spark):
     want = dict(enumerate(brute_force(texts, 50)))
     assert got == want
     assert remove_repeated_strings(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("length", [1, 2, 7, 16, 40, 64])
+def test_equal_strings_have_equal_ranks(length):
+    data = bytes(random.Random(length).choices(b"ab", k=4000))
+    ranks = [tuple(r) for r in string_ranks(np.frombuffer(data, np.uint8), length).T.tolist()]
+    strings = [data[i:i + length] for i in range(len(data) - length + 1)]
+    assert len(ranks) == len(strings)
+    assert len(set(ranks)) == len(set(strings)) == len(set(zip(ranks, strings, strict=True)))
+
+
+def test_nothing_stays_in_scratch_but_what_the_result_reads(spark):
+    folder = Path(scratch_root(spark))
+    before = set(folder.iterdir())
+    docs = spark.createDataFrame([(i, "ab c" * 100) for i in range(5)], "doc_id long, text string")
+    left = remove_repeated_strings(docs)
+    assert {p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before} == {"string-texts", "repeated-windows"}
+    assert {r.n_removed for r in left.collect()} == {400}

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.session import scratch_path
@@ -21,12 +23,50 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+class _Folders(threading.local):
+    """Folders that ``stored`` wrote in this thread and nothing has removed yet."""
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+
+_written = _Folders()
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each query that ends meanwhile."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as compressed Parquet in the shared scratch folder and read
-    it back: later passes neither recompute it nor depend on any executor."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    it back: later passes neither recompute it nor depend on any executor, so
+    its shuffle files go at once."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    with _shuffles_removed(spark):
+        df.write.option("compression", "zstd").parquet(path)
+    _written.paths.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``make`` returns, then remove all tables stored on the way to it."""
+    first = len(_written.paths)
+    result = stored(make(), name)
+    spark = result.sparkSession
+    for path in _written.paths[first:-1]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    del _written.paths[first:-1]
+    return result
 
 
 def slices(sizes: Sequence[int], most: int = SLICE_BYTES) -> Iterator[slice]:

@@ -1,20 +1,25 @@
-"""Exact removal of repeated byte strings by counting their hashes.
+"""Exact removal of repeated byte strings by doubling the strings that are ranked.
 
 A byte goes if a string of ``length`` bytes that covers it also starts anywhere
-else. Windows of ``length`` bytes are hashed and counted, but not all of them:
-strings of a few fixed lengths are counted first, and whatever holds a unique one
-drops out. Every window is represented by an anchor: the position in it with the
-smallest rolling hash. Equal windows have equal anchors at equal places, so
-
-1. positions get the rank of their first ``ANCHOR`` bytes; windows whose anchor
-   is unique are unique and drop out;
-2. runs of windows with one anchor are ranked as a whole; runs that occur twice
-   are repeated throughout, and one copy goes on to represent them;
-3. what is left, mostly the edges of repeated passages, is ranked by the bytes
-   that ``CELL`` neighbouring windows share, then by whole windows.
-
-A rank is a 64-bit hash and how often it occurs, summed per task before the
-shuffle, so no group of equal strings ever has to fit into one place.
+else. As in the construction of a suffix array, short strings are ranked first,
+ranks of longer ones are made of pairs of ranks at a growing offset, and whatever
+is unique drops out after each round. Only equality counts here, so a rank is a
+128-bit number that equal strings share, and needs no sorting.
+
+Ranking every position of a corpus would take many times its size. So neighbouring
+windows of ``length`` bytes go together, by way of an anchor: the position in a
+window with the smallest rolling hash. Equal windows have equal anchors at equal
+places.
+
+1. Windows with one anchor form a run. Runs that occur twice are repeated
+   throughout, and one copy goes on to represent them. Runs whose anchor's first
+   ``ANCHOR`` bytes are unique drop out.
+2. The windows that are left are ranked in cells, by the bytes that a whole cell
+   shares. Each round, cells get smaller and the shared strings longer, until a
+   cell is one window.
+
+Ranks are counted in each task before the shuffle, so no group of equal strings
+ever has to fit into one place.
 """
 
 from __future__ import annotations
@@ -24,20 +29,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import stored, whole_text
+from tillsight.llm.common import settled, stored, text_slices, whole_text
 from tillsight.llm.gear import gear_hash
 
 LENGTH = 200
 ANCHOR = 32  # the rolling hash covers as many bytes
-CELL = 16
+_LETTERS = np.random.default_rng(20_270_110).integers(0, 2**64, (2, 256), dtype=np.uint64)
+_FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
+_SLICE_BYTES = 1 << 20
 
 
-def _hash(data: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(data) - 2**63
+def string_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """128-bit ranks of all strings of ``length`` bytes, as two rows of 64 bits. Ranks
+    of longer strings are made of pairs of shorter ones, the second at an offset that
+    doubles each time; the last pair overlaps."""
+    ranks, width = _LETTERS[:, data], 1
+    while width < length:
+        offset = min(width, length - width)
+        pairs = ranks[:, :-offset] * _FACTORS
+        pairs += ranks[:, offset:]
+        pairs ^= pairs >> np.uint64(32)
+        pairs *= _FACTORS[::-1]
+        pairs ^= pairs >> np.uint64(29)
+        ranks, width = pairs, width + offset
+    return ranks
+
+
+def _binary(ranks: bytes) -> pa.Array:
+    """A column of 16-byte values."""
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(ranks) // 16, [None, pa.py_buffer(ranks)]).cast(pa.binary())
 
 
 def window_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,24 +85,27 @@ def window_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _runs(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text in zip(batch["row_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+        for part in (part for batch in batches for part in text_slices(batch)):
+            places, prefixes, wholes = [], [], []
+            for row, text in zip(part["row_id"].to_pylist(), part["text"].to_pylist(), strict=True):
                 data = text.encode()
                 first, end, anchor = window_runs(data, length)
-                places = list(zip(first.tolist(), end.tolist(), anchor.tolist(), strict=True))
-                yield pa.RecordBatch.from_pydict({
-                    "row_id": np.full(len(first), row, np.int64),
-                    "first": first.astype(np.int32), "end": end.astype(np.int32), "anchor": anchor.astype(np.int32),
-                    "prefix": np.array([_hash(data[a:a + ANCHOR]) for _, _, a in places], np.int64),
-                    "whole": np.array([_hash(data[s:e + length - 1]) for s, e, _ in places], np.int64)})
+                places.append(np.stack([np.full(len(first), row), first, end, anchor]))
+                prefixes += [xxhash.xxh3_128_digest(data[a:a + ANCHOR]) for a in anchor.tolist()]
+                wholes += [xxhash.xxh3_128_digest(data[a:b + length - 1])
+                           for a, b in zip(first.tolist(), end.tolist(), strict=True)]
+            row_id, first, end, anchor = np.concatenate(places, axis=1)
+            yield pa.RecordBatch.from_pydict({
+                "row_id": row_id, "first": first.astype(np.int32), "end": end.astype(np.int32),
+                "anchor": anchor.astype(np.int32), "prefix": _binary(b"".join(prefixes)), "whole": _binary(b"".join(wholes))})
     return find
 
 
 def _contents(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (part for batch in batches for part in text_slices(batch)):
             out = [(row, r["first"], r["anchor"], data[r["first"]:r["end"] + length - 1])
-                   for row, text, runs in zip(*(batch[c].to_pylist() for c in ("row_id", "text", "runs")), strict=True)
+                   for row, text, runs in zip(*(part[c].to_pylist() for c in ("row_id", "text", "runs")), strict=True)
                    for data in [text.encode()] for r in runs]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([o[i] for o in out], t) for i, t in
@@ -85,39 +113,23 @@ def _contents(length: int):
     return cut
 
 
-def _cell_ranks(length: int):
-    """Ranks of the bytes that the windows of a cell share. Cells lie at fixed
-    distances from the anchor, so equal windows are in equal cells."""
+def _cell_ranks(length: int, size: int, parts: int):
+    """Ranks of the bytes that the ``size`` windows of a cell share, for the ``parts``
+    cells that each larger one falls into. Cells lie at fixed distances from the
+    anchor, so equal windows are in equal cells."""
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row, first, anchor, content in zip(*(batch[c].to_pylist() for c in (
-                    "row_id", "first", "anchor", "content")), strict=True):
-                zero = anchor - first
-                for cell in range(-zero // CELL, (len(content) - length - zero) // CELL + 1):
-                    start = cell * CELL + zero
-                    out.append((row, first, cell, _hash(content[start + CELL - 1:start + length])))
+        for part in (part for batch in batches for part in text_slices(batch, "content", _SLICE_BYTES)):
+            sizes = pc.binary_length(part["content"]).to_numpy().astype(np.int64)
+            run = np.repeat(pc.list_parent_indices(part["cells"]).to_numpy(), parts)
+            cell = (pc.list_flatten(part["cells"]).to_numpy()[:, None] * parts + np.arange(parts)).ravel()
+            start = cell * size + (part["anchor"].to_numpy() - part["first"].to_numpy())[run]
+            there = (start > -size) & (start <= sizes[run] - length)
+            run, cell, start = run[there], cell[there], start[there]
+            ranks = string_ranks(np.frombuffer(b"".join(part["content"].to_pylist()), np.uint8), length - size + 1)
+            own = ranks[:, (np.cumsum(sizes) - sizes)[run] + start + size - 1]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([o[i] for o in out], t) for i, t in
-                 enumerate((pa.int64(), pa.int32(), pa.int32(), pa.int64()))], ["row_id", "first", "cell", "rank"])
-    return rank
-
-
-def _window_ranks(length: int):
-    """Ranks of the windows in the cells that are left of each run."""
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, starts, ranks = [], [], []
-            for row, first, anchor, content, cells in zip(*(batch[c].to_pylist() for c in (
-                    "row_id", "first", "anchor", "content", "cells")), strict=True):
-                for cell in cells:
-                    start = cell * CELL + anchor - first
-                    for i in range(max(0, start), min(start + CELL, len(content) - length + 1)):
-                        rows.append(row)
-                        starts.append(first + i)
-                        ranks.append(_hash(content[i:i + length]))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(starts, pa.int32()),
-                                              pa.array(ranks, pa.int64())], ["row_id", "start", "rank"])
+                [part["row_id"].take(pa.array(run)), part["first"].take(pa.array(run)), part["anchor"].take(pa.array(run)),
+                 pa.array(cell.astype(np.int32)), _binary(own.T.tobytes())], ["row_id", "first", "anchor", "cell", "rank"])
     return rank
 
 
@@ -149,6 +161,47 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key)
 
 
+def _ranked_runs(rows: DataFrame, length: int) -> DataFrame:
+    """The runs of each row that are repeated as a whole, and those to look into:
+    row_id, full (low, high) and mixed (first, end, anchor)."""
+    runs = stored(rows.select("row_id", "text").mapInArrow(
+        _runs(length), "row_id long, first int, end int, anchor int, prefix binary, whole binary"), "window-runs")
+    place = F.struct("row_id", "first", "end", "anchor", "prefix")
+    kinds = stored(runs.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")), "run-ranks")
+    # runs that occur twice are repeated in all their windows
+    full = runs.join(kinds.filter("n > 1").select("whole"), "whole", "left_semi").select(
+        "row_id", F.struct(F.col("first").alias("low"), (F.col("end") - 1).alias("high")).alias("full"))
+    # anchors in different runs: one of each kind goes on
+    kinds = kinds.select("at.*")
+    mixed = kinds.join(_repeated(kinds, "prefix"), "prefix", "left_semi").select(
+        "row_id", F.struct("first", "end", "anchor").alias("mixed"))
+    return (full.unionByName(mixed, allowMissingColumns=True).groupBy("row_id")
+            .agg(F.collect_list("full").alias("full"), F.collect_list("mixed").alias("mixed")))
+
+
+def _repeated_windows(rows: DataFrame, length: int) -> DataFrame:
+    """Where windows start that occur anywhere else: row_id and runs (low, high)."""
+    runs = settled(lambda: _ranked_runs(rows, length), "ranked-runs")
+    mixed = runs.filter(F.size("mixed") > 0).select("row_id", F.col("mixed").alias("runs"))
+    contents = stored(rows.select("row_id", "text").join(mixed.hint("shuffle_hash"), "row_id")
+                      .mapInArrow(_contents(length), "row_id long, first int, anchor int, content binary"), "run-contents")
+    # a window starts less than ``length`` bytes before its anchor, or at it
+    above = 1 << (length - 1).bit_length()
+    left = contents.withColumn("cells", F.array(F.lit(-1), F.lit(0)))
+    for size in (above // 2, above // 4, above // 16, 1):
+        ranks = stored(left.mapInArrow(_cell_ranks(length, size, above // size),
+                                       "row_id long, first int, anchor int, cell int, rank binary"), "cell-ranks")
+        again = ranks.join(_repeated(ranks, "rank"), "rank", "left_semi")
+        if size > 1:
+            cells = again.groupBy("row_id", "first").agg(F.collect_list("cell").alias("cells"))
+            left = stored(contents.join(cells.hint("shuffle_hash"), ["row_id", "first"]), "open-cells")
+        above = size
+    start = F.col("anchor") + F.col("cell")
+    edges = again.groupBy("row_id").agg(F.collect_list(F.struct(start.alias("low"), start.alias("high"))).alias("edges"))
+    return runs.join(edges, "row_id", "left").select(
+        "row_id", F.concat("full", F.coalesce("edges", F.array())).alias("runs"))
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_bytes, n_removed, n_spans, kept_sha256,
@@ -162,27 +215,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str =
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"),
                               whole_text(text_col).alias("text")), "string-texts")
-    runs = stored(rows.select("row_id", "text").mapInArrow(
-        _runs(length), "row_id long, first int, end int, anchor int, prefix long, whole long"), "window-runs")
-    place = F.struct("row_id", "first", "end", "anchor")
-    kinds = stored(runs.groupBy("prefix", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")), "run-ranks")
-    # runs that occur twice are repeated in all their windows
-    full = (runs.join(kinds.filter("n > 1").select("prefix", "whole"), ["prefix", "whole"], "left_semi")
-            .select("row_id", F.col("first").alias("low"), (F.col("end") - 1).alias("high")))
-    # anchors in different runs: one of each kind goes on
-    open_kinds = kinds.join(_repeated(kinds, "prefix"), "prefix", "left_semi").select("at.*")
-    contents = stored(rows.select("row_id", "text").join(
-        open_kinds.groupBy("row_id").agg(F.collect_list(F.struct("first", "end", "anchor")).alias("runs"))
-        .hint("shuffle_hash"), "row_id")
-        .mapInArrow(_contents(length), "row_id long, first int, anchor int, content binary"), "run-contents")
-    cells = contents.mapInArrow(_cell_ranks(length), "row_id long, first int, cell int, rank long")
-    left = (cells.join(_repeated(cells, "rank"), "rank", "left_semi")
-            .groupBy("row_id", "first").agg(F.collect_list("cell").alias("cells")))
-    edges = stored(contents.join(left.hint("shuffle_hash"), ["row_id", "first"]), "edge-contents")
-    windows = edges.mapInArrow(_window_ranks(length), "row_id long, start int, rank long")
-    edges = (windows.join(_repeated(windows, "rank"), "rank", "left_semi")
-             .select("row_id", F.col("start").alias("low"), F.col("start").alias("high")))
-    spans = full.unionByName(edges).groupBy("row_id").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
+    spans = settled(lambda: _repeated_windows(rows, length), "repeated-windows")
     return (rows.join(spans.hint("shuffle_hash"), "row_id", "left").select("doc_id", "text", "runs")
             .mapInArrow(_remove(length), f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, "
                                          "kept_sha256 string, spans string, kept string"))
