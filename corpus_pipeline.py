@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import stored, tokenizer_file
+from tillsight.llm.common import settled, stored, tokenizer_file
 from tillsight.llm.exact_dedup import exact_duplicates
 from tillsight.llm.near_dedup import near_duplicates
 from tillsight.llm.packing import pack_documents
@@ -76,8 +76,9 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder, each written and read again."""
+    """All stages over the documents of a folder, each written and read again.
+    What a stage stores on the way is removed after it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}")
+        docs = settled(lambda: stage(spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}")
     return docs

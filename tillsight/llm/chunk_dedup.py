@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import stored, whole_text
+from tillsight.llm.common import settled, stored, whole_text
 from tillsight.llm.gear import cut_points
 
 CHUNK_BITS, LEAST_CHUNK, MOST_CHUNK = 5, 16, 96
@@ -89,6 +89,19 @@ _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_repeat
                      ("kept", pa.string()), ("kept_sha256", pa.string())])
 
 
+def _repeated_chunks(rows: DataFrame) -> DataFrame:
+    """The chunks of each row that occur more than once, and which are the first ones."""
+    chunks = stored(rows.select("row_id", "text").mapInArrow(
+        _chunks, "row_id long, start int, end int, digest long"), "chunks")
+    # Most chunks occur once, so digests are counted before any positions are shuffled.
+    shared = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
+    copies = stored(chunks.join(shared, "digest", "left_semi"), "repeated-chunks")
+    first = copies.groupBy("digest").agg(F.min(F.struct("row_id", "start")).alias("first"))
+    is_first = F.struct("row_id", "start").eqNullSafe(F.col("first"))
+    return (copies.join(first, "digest").select("row_id", F.struct("start", "end", is_first.alias("first")).alias("c"))
+            .groupBy("row_id").agg(F.collect_list("c").alias("chunks")))
+
+
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """One row per input row with the text that is left.
@@ -102,17 +115,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id",
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"),
                               F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text")),
                   "chunk-texts")
-    chunks = stored(rows.select("row_id", "text").mapInArrow(
-        _chunks, "row_id long, start int, end int, digest long"), "chunks")
-    # Most chunks occur once, so digests are counted before any positions are shuffled.
-    shared = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
-    copies = stored(chunks.join(shared, "digest", "left_semi"), "repeated-chunks")
-    first = copies.groupBy("digest").agg(F.min(F.struct("row_id", "start")).alias("first"))
-    repeated = (copies.join(first, "digest")
-                .select("row_id", F.struct(
-                    "start", "end",
-                    F.struct("row_id", "start").eqNullSafe(F.col("first")).alias("first")).alias("c"))
-                .groupBy("row_id").agg(F.collect_list("c").alias("chunks")))
+    repeated = settled(lambda: _repeated_chunks(rows), "document-chunks")
     id_type = dict(rows.dtypes)["doc_id"]
     return (rows.join(repeated.hint("shuffle_hash"), "row_id", "left")
             .select("doc_id", "text", "chunks")

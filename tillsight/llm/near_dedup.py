@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import stored, whole_text
+from tillsight.llm.common import settled, stored, whole_text
 from tillsight.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -263,7 +263,7 @@ def _linked(entries: DataFrame, texts: DataFrame, similarity: float, signature_e
         pairs = pairs.join(texts.select(F.col("row_id").alias(side), F.col("text").alias(f"text_{side}"),
                                         F.col("signature").alias(f"signature_{side}")), side)
     found = stored(pairs.mapInArrow(_similar(similarity, signature_error), "a long, b long"), "similar")
-    groups = stored(components(found), "groups")
+    groups = settled(lambda: components(found), "groups")
     # the hub has met everyone; what is left may still be in several groups
     rest = stored(entries.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
                   .join(groups, "node", "left")
@@ -282,7 +282,7 @@ def _linked(entries: DataFrame, texts: DataFrame, similarity: float, signature_e
     if more.isEmpty():
         return groups
     known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return stored(components(known.unionByName(more)), "groups")
+    return settled(lambda: components(known.unionByName(more)), "groups")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -309,7 +309,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = stored(rows.select("row_id", "text", "signature").join(
         entries.select(F.col("node").alias("row_id")).distinct().hint("shuffle_hash"), "row_id", "left_semi"),
         "candidate-texts")
-    groups = _linked(entries, texts, similarity, signature_error)
+    groups = settled(lambda: _linked(entries, texts, similarity, signature_error), "document-groups")
     placed = rows.select("row_id", "doc_id", "bag").join(classes, "bag", "left").join(groups, "node", "left")
     placed = stored(placed.select("row_id", "doc_id", F.coalesce("component", "node", "row_id").alias("component")),
                     "document-groups")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import stored
+from tillsight.llm.common import settled, stored
 from tillsight.llm.components import components
 
 SIMILARITY = 0.98
@@ -257,7 +257,7 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: float = SIMILARITY
                 break
             closeness = now
             found = stored(_refine(vectors, lists, size // BLOCK + 1, similarity, floor), "neighbours")
-        groups = stored(components(links), "vector-groups")
+        groups = settled(lambda: components(links), "vector-groups")
         counts = stored(_count_links(vectors, groups, similarity), "link-counts")
         if _recall(vectors, groups, counts, similarity) >= LEAST_RECALL:
             break
