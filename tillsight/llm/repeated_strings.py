@@ -14,9 +14,9 @@ places.
 1. Windows with one anchor form a run. Runs that occur twice are repeated
    throughout, and one copy goes on to represent them. Runs whose anchor's first
    ``ANCHOR`` bytes are unique drop out.
-2. The windows that are left are ranked in cells, by the bytes that a whole cell
-   shares. Each round, cells get smaller and the shared strings longer, until a
-   cell is one window.
+2. The windows that are left are ranked in cells, by the bytes that all windows of a
+   cell share. Cells are sorted out like runs. Each round, they get smaller and the
+   shared strings longer, until a cell is one window.
 
 Ranks are counted in each task before the shuffle, so no group of equal strings
 ever has to fit into one place.
@@ -96,15 +96,15 @@ def _runs(length: int):
                            for a, b in zip(first.tolist(), end.tolist(), strict=True)]
             row_id, first, end, anchor = np.concatenate(places, axis=1)
             yield pa.RecordBatch.from_pydict({
-                "row_id": row_id, "first": first.astype(np.int32), "end": end.astype(np.int32),
-                "anchor": anchor.astype(np.int32), "prefix": _binary(b"".join(prefixes)), "whole": _binary(b"".join(wholes))})
+                "row_id": row_id, "low": first.astype(np.int32), "high": (end - 1).astype(np.int32),
+                "anchor": anchor.astype(np.int32), "rank": _binary(b"".join(prefixes)), "whole": _binary(b"".join(wholes))})
     return find
 
 
 def _contents(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in text_slices(batch)):
-            out = [(row, r["first"], r["anchor"], data[r["first"]:r["end"] + length - 1])
+            out = [(row, r["low"], r["anchor"], data[r["low"]:r["high"] + length])
                    for row, text, runs in zip(*(part[c].to_pylist() for c in ("row_id", "text", "runs")), strict=True)
                    for data in [text.encode()] for r in runs]
             yield pa.RecordBatch.from_arrays(
@@ -125,11 +125,16 @@ def _cell_ranks(length: int, size: int, parts: int):
             start = cell * size + (part["anchor"].to_numpy() - part["first"].to_numpy())[run]
             there = (start > -size) & (start <= sizes[run] - length)
             run, cell, start = run[there], cell[there], start[there]
-            ranks = string_ranks(np.frombuffer(b"".join(part["content"].to_pylist()), np.uint8), length - size + 1)
-            own = ranks[:, (np.cumsum(sizes) - sizes)[run] + start + size - 1]
-            yield pa.RecordBatch.from_arrays(
-                [part["row_id"].take(pa.array(run)), part["first"].take(pa.array(run)), part["anchor"].take(pa.array(run)),
-                 pa.array(cell.astype(np.int32)), _binary(own.T.tobytes())], ["row_id", "first", "anchor", "cell", "rank"])
+            data, begin = b"".join(part["content"].to_pylist()), (np.cumsum(sizes) - sizes)[run]
+            ranks = string_ranks(np.frombuffer(data, np.uint8), length - size + 1)[:, begin + start + size - 1]
+            low, high = np.maximum(start, 0), np.minimum(start + size - 1, sizes[run] - length)
+            wholes = [xxhash.xxh3_128_digest(data[a:b]) for a, b in
+                      zip((begin + low).tolist(), (begin + high + length).tolist(), strict=True)]
+            first = part["first"].to_numpy()[run]
+            yield pa.RecordBatch.from_pydict({
+                "row_id": part["row_id"].take(pa.array(run)), "low": (first + low).astype(np.int32),
+                "high": (first + high).astype(np.int32), "first": first, "cell": cell.astype(np.int32),
+                "rank": _binary(ranks.T.tobytes()), "whole": _binary(b"".join(wholes))})
     return rank
 
 
@@ -161,45 +166,42 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key)
 
 
-def _ranked_runs(rows: DataFrame, length: int) -> DataFrame:
-    """The runs of each row that are repeated as a whole, and those to look into:
-    row_id, full (low, high) and mixed (first, end, anchor)."""
-    runs = stored(rows.select("row_id", "text").mapInArrow(
-        _runs(length), "row_id long, first int, end int, anchor int, prefix binary, whole binary"), "window-runs")
-    place = F.struct("row_id", "first", "end", "anchor", "prefix")
-    kinds = stored(runs.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")), "run-ranks")
-    # runs that occur twice are repeated in all their windows
-    full = runs.join(kinds.filter("n > 1").select("whole"), "whole", "left_semi").select(
-        "row_id", F.struct(F.col("first").alias("low"), (F.col("end") - 1).alias("high")).alias("full"))
-    # anchors in different runs: one of each kind goes on
+def _sorted_out(pieces: DataFrame, place: tuple[str, ...]) -> DataFrame:
+    """What a round finds out about runs or cells: (row_id, low, high) of those that
+    occur twice as a whole, and with their ``place`` those to look into: one of each
+    kind that has its rank in common with another kind."""
+    pieces = stored(pieces, "pieces")
+    at = F.struct("row_id", "low", "high", *place, "rank")
+    kinds = stored(pieces.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("at")), "kinds")
+    full = (pieces.select("whole", "row_id", "low", "high")
+            .join(kinds.filter("n > 1").select("whole"), "whole", "left_semi").drop("whole"))
     kinds = kinds.select("at.*")
-    mixed = kinds.join(_repeated(kinds, "prefix"), "prefix", "left_semi").select(
-        "row_id", F.struct("first", "end", "anchor").alias("mixed"))
-    return (full.unionByName(mixed, allowMissingColumns=True).groupBy("row_id")
-            .agg(F.collect_list("full").alias("full"), F.collect_list("mixed").alias("mixed")))
+    mixed = kinds.join(_repeated(kinds, "rank"), "rank", "left_semi").drop("rank")
+    return full.unionByName(mixed, allowMissingColumns=True)
 
 
 def _repeated_windows(rows: DataFrame, length: int) -> DataFrame:
     """Where windows start that occur anywhere else: row_id and runs (low, high)."""
-    runs = settled(lambda: _ranked_runs(rows, length), "ranked-runs")
-    mixed = runs.filter(F.size("mixed") > 0).select("row_id", F.col("mixed").alias("runs"))
+    runs = rows.select("row_id", "text").mapInArrow(
+        _runs(length), "row_id long, low int, high int, anchor int, rank binary, whole binary")
+    runs = settled(lambda: _sorted_out(runs, ("anchor",)), "runs")
+    full = runs.filter("anchor IS NULL").select("row_id", "low", "high")
+    mixed = (runs.filter("anchor IS NOT NULL").groupBy("row_id")
+             .agg(F.collect_list(F.struct("low", "high", "anchor")).alias("runs")))
     contents = stored(rows.select("row_id", "text").join(mixed.hint("shuffle_hash"), "row_id")
                       .mapInArrow(_contents(length), "row_id long, first int, anchor int, content binary"), "run-contents")
     # a window starts less than ``length`` bytes before its anchor, or at it
     above = 1 << (length - 1).bit_length()
     left = contents.withColumn("cells", F.array(F.lit(-1), F.lit(0)))
     for size in (above // 2, above // 4, above // 16, 1):
-        ranks = stored(left.mapInArrow(_cell_ranks(length, size, above // size),
-                                       "row_id long, first int, anchor int, cell int, rank binary"), "cell-ranks")
-        again = ranks.join(_repeated(ranks, "rank"), "rank", "left_semi")
-        if size > 1:
-            cells = again.groupBy("row_id", "first").agg(F.collect_list("cell").alias("cells"))
-            left = stored(contents.join(cells.hint("shuffle_hash"), ["row_id", "first"]), "open-cells")
+        cells = left.mapInArrow(_cell_ranks(length, size, above // size), "row_id long, low int, high int, first int, "
+                                                                          "cell int, rank binary, whole binary")
+        cells = settled(lambda: _sorted_out(cells, ("first", "cell")), "cells")
+        full = full.unionByName(cells.filter("cell IS NULL").select("row_id", "low", "high"))
+        mixed = cells.filter("cell IS NOT NULL").groupBy("row_id", "first").agg(F.collect_list("cell").alias("cells"))
+        left = contents.join(mixed.hint("shuffle_hash"), ["row_id", "first"])
         above = size
-    start = F.col("anchor") + F.col("cell")
-    edges = again.groupBy("row_id").agg(F.collect_list(F.struct(start.alias("low"), start.alias("high"))).alias("edges"))
-    return runs.join(edges, "row_id", "left").select(
-        "row_id", F.concat("full", F.coalesce("edges", F.array())).alias("runs"))
+    return full.groupBy("row_id").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
