@@ -174,9 +174,9 @@ def _sorted_out(pieces: DataFrame, place: tuple[str, ...]) -> DataFrame:
     at = F.struct("row_id", "low", "high", *place, "rank")
     kinds = stored(pieces.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("at")), "kinds")
     full = (pieces.select("whole", "row_id", "low", "high")
-            .join(kinds.filter("n > 1").select("whole"), "whole", "left_semi").drop("whole"))
+            .join(kinds.filter("n > 1").select("whole").hint("shuffle_hash"), "whole", "left_semi").drop("whole"))
     kinds = kinds.select("at.*")
-    mixed = kinds.join(_repeated(kinds, "rank"), "rank", "left_semi").drop("rank")
+    mixed = kinds.join(_repeated(kinds, "rank").hint("shuffle_hash"), "rank", "left_semi").drop("rank")
     return full.unionByName(mixed, allowMissingColumns=True)
 
 
