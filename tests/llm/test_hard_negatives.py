@@ -37,6 +37,23 @@ def test_equals_brute_force(spark, tiles):
     assert sorted(map(tuple, got)) == want and len(want) > 500
 
 
+def test_tiles_meet_in_every_partition(spark):
+    """Pairs of tiles spread over many partitions are all compared."""
+    rng = random.Random(12)
+    rows = [(i, [rng.gauss(0.5, 1) for _ in range(4)], rng.randrange(3)) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = mine_hard_negatives(table, F.col("vec_id") % 10 == 0, anchor_tile=10, row_tile=20).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(map(tuple, got)) == brute_force(rows, lambda i: i % 10 == 0)
+
+
 def test_stops_before_reading_whole_lists():
     """The two rows near the anchor lead every list, so the others are never scored."""
     vectors = np.r_[[[90, 90], [80, 80]], np.random.default_rng(1).integers(-9, 9, (1000, 2))]

@@ -99,8 +99,9 @@ def _lists(rows: pd.DataFrame) -> SortedLists:
 
 
 def _tiled(rows: DataFrame, own: int, other: int, mine: str, theirs: str) -> DataFrame:
-    """Each row in its own tile, once for every tile of the other side."""
-    return (rows.withColumn(mine, F.pmod(F.xxhash64(rows.columns[0]), F.lit(own)))
+    """Each row in its own tile, once for every tile of the other side. Tile numbers are
+    integers on both sides: equal numbers of different types go to different partitions."""
+    return (rows.withColumn(mine, F.pmod(F.xxhash64(rows.columns[0]), F.lit(own)).cast("int"))
             .withColumn(theirs, F.explode(F.sequence(F.lit(0), F.lit(other - 1)))))
 
 
