@@ -51,6 +51,21 @@ def test_deduplicated_stream_matches_batch(spark, small, tmp_path):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_deduplicated_stream_keeps_line_ids_once_and_on_disk(spark, small, tmp_path):
+    """Line ids, purchases and customers each have one state, all in RocksDB."""
+    source = split_in_arrival_order(spark, small, str(tmp_path), 2)
+    _, product = sales_tables(spark, small)
+    lines = stream.read_sales_stream(spark, source, max_files_per_trigger=1)
+    query = stream.start_table_stream(stream.customer_state(lines, product, deduplicate_lines=True),
+                                      f"{tmp_path}/table", f"{tmp_path}/ck", stream.rfm_rows, state_on_disk=True)
+    query.awaitTermination()
+    states = query.lastProgress["stateOperators"]
+    assert len(states) == 3
+    assert all(any(name.startswith("rocksdb") for name in state["customMetrics"]) for state in states)
+    got = stream.current_table(spark, f"{tmp_path}/table", stream.RFM_TABLE_SCHEMA).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, sales.rfm_dataset_deduplicated(spark, small).collect()))
+
+
 def test_streamed_segments_match_batch_assignment(spark, small, tmp_path):
     from tillsight.plans.segments import clean_points, fixed_start_clustering
 

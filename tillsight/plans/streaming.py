@@ -36,7 +36,8 @@ def _run(spark: SparkSession, folder: str, deduplicate: bool, transform, name: s
     lines = stream.read_sales_stream(spark, exact_path_glob(table_path(folder, "pos")))
     state = stream.customer_state(lines, product, deduplicate_lines=deduplicate)
     out = scratch_path(spark, name)
-    query = stream.start_table_stream(state, f"{out}/table", f"{out}/checkpoint", transform)
+    query = stream.start_table_stream(state, f"{out}/table", f"{out}/checkpoint", transform,
+                                      state_on_disk=deduplicate)
     query.awaitTermination()
     return stream.current_table(spark, f"{out}/table", schema, columns=columns)
 
