@@ -4,6 +4,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+from tillsight.llm import bpe
 from tillsight.llm.bpe import ChunkedBpe, decode_texts, encode_texts
 from tillsight.llm.common import tokenizer_file
 
@@ -33,6 +34,25 @@ def test_same_ids_and_text_as_the_library(file):
         assert own.decode(own.encode(text)[0]) == library.decode(ids, skip_special_tokens=False) == text
 
 
+def test_words_joined_by_marks_and_line_breaks(file):
+    library, own = Tokenizer.from_file(file), ChunkedBpe(file, cache_bytes=50_000)
+    rng = random.Random(6)
+    parts = ["we", "Été", "я", "İ", "漢", "\u0301", "'", "'ll", "7", "²", ".", "-", "/", "$$$", "<", "\n", "\r\n", "\t", " "]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 40)))
+        assert own.encode(text)[0] == ",".join(map(str, library.encode(text, add_special_tokens=False).ids))
+
+
+def test_frequent_words_are_encoded_once(file, monkeypatch):
+    asked, ask = [], bpe.plain_word_ids
+    monkeypatch.setattr(bpe, "plain_word_ids", lambda model, word: asked.append(word) or ask(model, word))
+    own, rng = ChunkedBpe(file, cache_bytes=200_000), random.Random(7)
+    for _ in range(50):
+        rare = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(100)]
+        own.encode("".join(f" often {w}.\nOften" for w in rare))
+    assert asked.count(" often") == asked.count("Often") == 1
+
+
 def test_over_a_table(spark, file):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "Hello, hello"), (3, "Hello, hello"), (None, "x")],
                                  "doc_id long, text string").selectExpr("*", "'a' AS ids")
