@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tillsight.llm.repeated_strings import remove_repeated_strings, string_ranks
+from tillsight.llm.repeated_strings import remove_repeated_strings, string_ranks, window_runs
 from tillsight.session import scratch_root
 
 
@@ -54,6 +54,23 @@ def test_equal_strings_have_equal_ranks(length):
     assert len(set(ranks)) == len(set(strings)) == len(set(zip(ranks, strings, strict=True)))
 
 
+@pytest.mark.parametrize("length", [7, 73, 137, 200])
+def test_ranks_can_be_made_for_some_positions_only(length):
+    data = np.frombuffer(random.Random(length).randbytes(3000), np.uint8)
+    at = np.array([0, 5, 5, 1234, 3000 - length])
+    assert (string_ranks(data, length, at) == string_ranks(data, length)[:, at]).all()
+
+
+def test_texts_searched_together_have_the_runs_they_have_alone():
+    rng = random.Random(3)
+    texts = [bytes(rng.choices(b"abc ", k=n)) for n in (0, 199, 200, 201, 5, 900, 0, 1500, 30)]
+    ends = np.cumsum([len(t) for t in texts])
+    alone = [np.stack(window_runs(t, np.array([len(t)]), 200)) + end - len(t) for t, end in zip(texts, ends, strict=True)]
+    together = np.stack(window_runs(b"".join(texts), ends, 200))
+    assert together.tolist() == np.concatenate(alone, axis=1).tolist()
+    assert (np.diff(together[:2], axis=0)).sum() == sum(max(len(t) - 199, 0) for t in texts)
+
+
 def test_nothing_stays_in_scratch_but_what_the_result_reads(spark):
     folder = Path(scratch_root(spark))
     before = set(folder.iterdir())
